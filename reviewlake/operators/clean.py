@@ -63,27 +63,37 @@ def copy_partition_column(df: DataFrame, src: str, dst: str) -> DataFrame:
     return df.withColumn(dst, F.col(src))
 
 
-def _order_leaves(c: Column, dtype: DataType, prefix: str) -> list[Column]:
-    """(is-NULL flag, value) pairs in field order; structs are expanded."""
-    out = [c.isNull().alias(f"{prefix}_n")]
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _order_leaves(path: str, dtype: DataType, prefix: str) -> list[str]:
+    """SQL for (is-NULL flag, value) pairs in field order; structs expanded."""
+    out = [f"'{prefix}_n', {path} IS NULL"]
     if isinstance(dtype, StructType):
         for i, f in enumerate(dtype.fields):
-            out += _order_leaves(c.getField(f.name), f.dataType, f"{prefix}_{i}")
+            out += _order_leaves(f"{path}.{_quote(f.name)}", f.dataType, f"{prefix}_{i}")
     else:
-        out.append(c.alias(f"{prefix}_v"))
+        out.append(f"'{prefix}_v', {path}")
     return out
 
 
-def nulls_last_key(df: DataFrame, cols: Iterable[str]) -> Column:
-    """A struct whose ascending order is the columns' order, NULLs last.
+def nulls_last_key_sql(df: DataFrame, cols: Iterable[str]) -> str:
+    """SQL for a struct whose ascending order is the columns' order, NULLs last.
 
     Struct columns compare field by field, their NULL fields last as well.
+    Built as one expression so the JVM parses it once.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    leaves: list[Column] = []
+    leaves: list[str] = []
     for i, c in enumerate(cols):
-        leaves += _order_leaves(F.col(c), types[c], f"k{i}")
-    return F.struct(*leaves)
+        leaves += _order_leaves(_quote(c), types[c], f"k{i}")
+    return "named_struct(" + ", ".join(leaves) + ")"
+
+
+def nulls_last_key(df: DataFrame, cols: Iterable[str]) -> Column:
+    """A struct column whose ascending order is the columns' order, NULLs last."""
+    return F.expr(nulls_last_key_sql(df, cols))
 
 
 def dedup_by_key(df: DataFrame, keys: Iterable[str]) -> DataFrame:
@@ -96,10 +106,10 @@ def dedup_by_key(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     others = sorted(c for c in df.columns if c not in keys)
     if not others:
         return df.dropDuplicates(keys)
-    payload = F.struct(*[F.col(c) for c in others])
-    best = F.min(F.struct(nulls_last_key(df, others).alias("k"), payload.alias("p"))).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col("_best.p").getField(c).alias(c) for c in others]).select(*df.columns)
+    payload = "named_struct(" + ", ".join(f"'{c}', {_quote(c)}" for c in others) + ")"
+    best = f"min(named_struct('k', {nulls_last_key_sql(df, others)}, 'p', {payload})) AS _best"
+    out = df.groupBy(*keys).agg(F.expr(best))
+    return out.selectExpr(*[_quote(k) for k in keys], "_best.p.*").select(*df.columns)
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:

@@ -1,0 +1,24 @@
+"""Dense integer ids for string keys, computed without a global sort."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def dense_index(keys: DataFrame, key: str, out: str, buckets: int = 1024) -> DataFrame:
+    """Number the distinct keys 0 .. n-1.
+
+    Keys are hashed into buckets and numbered inside each bucket (a window
+    partitioned by bucket); each bucket's offset is the running total of
+    the bucket sizes, a table of at most ``buckets`` rows.  No step puts all
+    keys in one task.
+    """
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    distinct = distinct.withColumn("_b", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    numbered = distinct.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(key)) - 1)
+    sizes = numbered.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_o", F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_b", F.coalesce("_o", F.lit(0)).alias("_o"))
+    return numbered.join(F.broadcast(offsets), "_b").select(key, (F.col("_o") + F.col("_r")).cast("int").alias(out))

@@ -423,17 +423,21 @@ def state_monthly_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def rolling_business_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each review with its business's mean of the last ten ratings."""
+def rolling_business_rating(spark: SparkSession, tables_dir: str, width: int = 10) -> DataFrame:
+    """Each review with its business's mean of the last ten ratings.
+
+    Positions come from a two-level numbering and the trailing mean from an
+    equi-join on (business, position), so a hot business is never sorted
+    or averaged whole in one task.
+    """
+    from reviewlake.operators.sequences import sequence_positions, trailing_mean
+
     r = _reviews(spark, tables_dir).where(
         F.col("business_id").isNotNull() & F.col("date").isNotNull() & F.col("stars").isNotNull()
     ).select("review_id", "business_id", "date", "stars")
-    w = Window.partitionBy("business_id").orderBy("date", "review_id")
-    return r.select(
-        "review_id", "business_id", "date",
-        F.row_number().over(w).cast("bigint").alias("position"),
-        F.avg("stars").over(w.rowsBetween(-9, 0)).alias("rolling_avg"),
-    )
+    r = sequence_positions(r, "business_id", "date", "review_id", out="position")
+    r = trailing_mean(r, "business_id", "position", "stars", width, "rolling_avg")
+    return r.select("review_id", "business_id", "date", "position", "rolling_avg")
 
 
 def first_review_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,11 +168,16 @@ class MissingColumnError(ValueError):
     """A raw input lacks a column the job cannot do without."""
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def conform_raw(df: DataFrame, entity: Entity, must_have: list[str] | None = None) -> DataFrame:
     """Type the raw fields an entity uses; add absent optional ones as NULL.
 
     Other input columns pass through unchanged.  Struct fields are matched
     by name, so a struct with fewer or reordered fields still lands right.
+    The projection is one list of SQL expressions, parsed by the JVM once.
     """
     df = drop_corrupt(df)
     must_have = entity.required if must_have is None else must_have
@@ -182,33 +187,45 @@ def conform_raw(df: DataFrame, entity: Entity, must_have: list[str] | None = Non
     present = {f.name: f.dataType for f in df.schema.fields}
     out = []
     for name, typ in entity.raw_fields:
+        q = _quote(name)
         if name in present:
-            if present[name].simpleString() == typ.replace(" ", "").replace(":", ":"):
-                out.append(F.col(name))
+            if present[name].simpleString() == typ.replace(" ", ""):
+                out.append(q)
             elif typ.startswith("struct<"):
-                out.append(_struct_by_name(name, present[name], typ))
+                out.append(f"{struct_by_name_sql(q, present[name], typ)} AS {q}")
             else:
-                out.append(F.col(name).try_cast(typ).alias(name))
+                out.append(f"try_cast({q} AS {typ}) AS {q}")
         else:
-            out.append(F.lit(None).cast(typ).alias(name))
+            out.append(f"CAST(NULL AS {_sql_type(typ)}) AS {q}")
     known = {n for n, _ in entity.raw_fields}
-    rest = [F.col(c) for c in df.columns if c not in known]
-    return df.select(*out, *rest)
+    rest = [_quote(c) for c in df.columns if c not in known]
+    return df.selectExpr(*out, *rest)
 
 
-def _struct_by_name(name: str, have, want: str) -> F.Column:
-    """Rebuild a struct column with the wanted fields, matched by name."""
+def _struct_fields(want: str) -> list[tuple[str, str]]:
     inner = want[len("struct<"):-1]
-    want_fields = [(p.split(":")[0].strip(), p.split(":")[1].strip()) for p in inner.split(",")]
+    return [(p.split(":")[0].strip(), p.split(":")[1].strip()) for p in inner.split(",")]
+
+
+def _sql_type(typ: str) -> str:
+    if not typ.startswith("struct<"):
+        return typ
+    return "struct<" + ", ".join(f"{_quote(n)}: {t}" for n, t in _struct_fields(typ)) + ">"
+
+
+def struct_by_name_sql(path: str, have, want: str) -> str:
+    """SQL rebuilding a struct with the wanted fields, matched by name."""
     have_fields = {f.name for f in have.fields} if isinstance(have, StructType) else set()
-    c = F.col(name)
     parts = []
-    for fname, ftype in want_fields:
-        if fname in have_fields:
-            parts.append(c.getField(fname).try_cast(ftype).alias(fname))
-        else:
-            parts.append(F.lit(None).cast(ftype).alias(fname))
-    return F.when(c.isNotNull(), F.struct(*parts)).alias(name)
+    for fname, ftype in _struct_fields(want):
+        value = f"try_cast({path}.{_quote(fname)} AS {ftype})" if fname in have_fields else f"CAST(NULL AS {ftype})"
+        parts.append(f"'{fname}', {value}")
+    return f"CASE WHEN {path} IS NOT NULL THEN named_struct({', '.join(parts)}) END"
+
+
+def _struct_by_name(name: str, have, want: str) -> F.Column:
+    """Rebuild a struct column with the wanted fields, matched by name."""
+    return F.expr(struct_by_name_sql(_quote(name), have, want)).alias(name)
 
 
 # ---------------------------------------------------------------- cleaning
