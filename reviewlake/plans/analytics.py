@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reviewlake import session
 from reviewlake.functions.columns import split_labels, strip_ws
+from reviewlake.plans import entities as _E
 from reviewlake.plans.entities import cleaned
 from reviewlake.sources.files import table
 
@@ -689,3 +690,154 @@ def _prepared(fn):
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__
     return run
+
+
+# ------------------------------------------------------- reference SQL
+# What the queries return, stated in plain SQL over the raw export tables.
+
+
+_R = _E.CLEAN_REVIEWS_SQL
+_B = _E.CLEAN_BUSINESSES_SQL
+_U = _E.CLEAN_USERS_SQL
+_T = _E.CLEAN_TIPS_SQL
+_C = f"SELECT * FROM ({_E.TYPED_CHECKINS_SQL}) WHERE business_id IS NOT NULL AND timestamp IS NOT NULL"
+_LABELS = ("list_distinct(list_filter(list_transform(string_split(categories, ','), "
+           "lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> ''))")
+
+BUSINESS_REVIEW_STATS_SQL = f"""
+SELECT business_id, count(*) AS reviews, count(stars) AS stars_count, avg(stars) AS stars_avg,
+       CAST(coalesce(sum(engagement), 0) AS BIGINT) AS engagement_sum, avg(text_length) AS text_length_avg,
+       min(date) AS first_review_at, max(date) AS last_review_at
+FROM ({_R}) WHERE business_id IS NOT NULL GROUP BY business_id
+"""
+
+STATE_SUMMARY_SQL = f"""
+SELECT b.state_partition AS state, count(*) AS businesses, count(*) FILTER (WHERE is_open) AS open_businesses,
+       count(*) FILTER (WHERE is_open) / count(*) AS open_share, avg(stars) AS stars_avg,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS reviews
+FROM ({_B}) b LEFT JOIN (SELECT business_id, count(*) AS n FROM ({_R}) GROUP BY 1) r USING (business_id)
+GROUP BY 1
+"""
+
+CATEGORY_BUSINESS_COUNTS_SQL = f"""
+SELECT category, count(*) AS businesses, count(*) FILTER (WHERE is_open) AS open_businesses, avg(stars) AS stars_avg
+FROM (SELECT is_open, stars, unnest({_LABELS}) AS category FROM ({_B}))
+GROUP BY 1
+"""
+
+BUSINESS_STAR_HISTOGRAM_SQL = f"""
+SELECT business_id, stars, reviews, reviews / sum(reviews) OVER (PARTITION BY business_id) AS share
+FROM (SELECT business_id, stars, count(*) AS reviews FROM ({_R})
+      WHERE business_id IS NOT NULL AND stars IS NOT NULL GROUP BY 1, 2)
+"""
+
+TIP_BUSINESS_SUMMARY_SQL = f"""
+SELECT business_id, count(*) AS tips, count(DISTINCT user_id) AS distinct_users,
+       CAST(coalesce(sum(compliment_count), 0) AS BIGINT) AS compliments, min(date) AS first_tip_at,
+       max(date) AS last_tip_at, avg(length(text)) AS text_length_avg
+FROM ({_T}) GROUP BY 1
+"""
+
+REVIEW_YEARLY_TREND_SQL = f"""
+SELECT year_partition AS year, count(*) AS reviews, avg(stars) AS stars_avg, avg(engagement) AS engagement_avg,
+       count(DISTINCT user_id) AS distinct_users, count(DISTINCT business_id) AS distinct_businesses
+FROM ({_R}) GROUP BY 1
+"""
+
+DUPLICATE_REVIEW_IDS_SQL = """
+SELECT review_id, CAST(sum(n) AS BIGINT) AS copies, count(*) AS distinct_versions, count(*) > 1 AS has_edits
+FROM (SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date, count(*) AS n
+      FROM reviews WHERE review_id IS NOT NULL GROUP BY ALL)
+GROUP BY 1 HAVING sum(n) >= 2
+"""
+
+BUSINESS_REVIEW_COUNT_CHECK_SQL = f"""
+SELECT business_id, review_count AS declared, CAST(coalesce(n, 0) AS BIGINT) AS actual,
+       CAST(coalesce(n, 0) - review_count AS BIGINT) AS difference
+FROM ({_B}) LEFT JOIN (SELECT business_id, count(*) AS n FROM ({_R}) GROUP BY 1) USING (business_id)
+"""
+
+USER_REVIEW_COUNT_CHECK_SQL = f"""
+SELECT user_id, review_count AS declared, CAST(coalesce(n, 0) AS BIGINT) AS actual,
+       CAST(coalesce(n, 0) - review_count AS BIGINT) AS difference
+FROM ({_U}) LEFT JOIN (SELECT user_id, count(*) AS n FROM ({_R}) GROUP BY 1) USING (user_id)
+"""
+
+GEO_GRID_DENSITY_SQL = f"""
+SELECT CAST(floor(latitude * 10) AS BIGINT) AS cell_lat, CAST(floor(longitude * 10) AS BIGINT) AS cell_lon,
+       count(*) AS businesses, count(*) FILTER (WHERE is_open) AS open_businesses, avg(stars) AS stars_avg
+FROM ({_B}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2
+"""
+
+CHECKIN_HOUR_PROFILE_SQL = f"""
+SELECT business_id, weekday, hour, checkins, checkins / sum(checkins) OVER (PARTITION BY business_id) AS share
+FROM (SELECT business_id, CAST(isodow(timestamp) AS INTEGER) AS weekday, CAST(hour(timestamp) AS INTEGER) AS hour,
+             count(*) AS checkins FROM ({_C}) GROUP BY 1, 2, 3)
+"""
+
+CHECKIN_DAILY_COUNTS_SQL = f"""
+SELECT business_id, day, checkins,
+       CAST(sum(checkins) OVER (PARTITION BY business_id ORDER BY day) AS BIGINT) AS running_total
+FROM (SELECT business_id, CAST(timestamp AS DATE) AS day, count(*) AS checkins FROM ({_C}) GROUP BY 1, 2)
+"""
+
+CHECKIN_GAP_STATS_SQL = f"""
+SELECT business_id, count(*) AS checkins, min(timestamp) AS first_at, max(timestamp) AS last_at,
+       max(gap) AS max_gap_seconds,
+       arg_min(prev, [-gap, epoch_us(prev)]) FILTER (WHERE gap IS NOT NULL) AS longest_gap_start
+FROM (SELECT business_id, timestamp, lag(timestamp) OVER w AS prev,
+             CAST(epoch(timestamp) - epoch(lag(timestamp) OVER w) AS BIGINT) AS gap
+      FROM ({_C}) WINDOW w AS (PARTITION BY business_id ORDER BY timestamp))
+GROUP BY 1
+"""
+
+TOP_CHECKIN_BUSINESSES_BY_STATE_SQL = f"""
+SELECT state, CAST(rank AS INTEGER) AS rank, business_id, name, checkins FROM (
+  SELECT b.state_partition AS state, business_id, b.name, c.n AS checkins,
+         row_number() OVER (PARTITION BY b.state_partition ORDER BY c.n DESC, business_id) AS rank
+  FROM (SELECT business_id, count(*) AS n FROM ({_C}) GROUP BY 1) c JOIN ({_B}) b USING (business_id)
+) WHERE rank <= 5
+"""
+
+FIRST_REVIEW_PER_USER_SQL = f"""
+SELECT f.user_id, review_id, business_id, date, stars,
+       CAST(floor((epoch_us(date) - epoch_us(u.member_since)) / 86400000000.0) AS BIGINT) AS days_after_signup
+FROM (SELECT user_id, arg_min(review_id, struct_pack(d := date, r := review_id)) AS rid FROM ({_R})
+      WHERE date IS NOT NULL GROUP BY 1) f0
+JOIN ({_R}) f ON f.review_id = f0.rid
+LEFT JOIN ({_U}) u ON u.user_id = f.user_id
+"""
+
+TEXT_LENGTH_BY_STARS_SQL = f"""
+SELECT stars, count(*) AS reviews, avg(text_length) AS length_avg, min(text_length) AS length_min,
+       max(text_length) AS length_max, CAST(quantile_disc(text_length, 0.5) AS INTEGER) AS length_median
+FROM ({_R}) WHERE stars IS NOT NULL GROUP BY 1
+"""
+
+USER_ENGAGEMENT_TOP_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY engagement DESC, review_count DESC NULLS LAST, user_id) AS INTEGER) AS rank,
+       user_id, name, engagement, review_count
+FROM ({_U}) WHERE engagement IS NOT NULL
+QUALIFY rank <= 100
+"""
+
+ELITE_YEAR_COUNTS_SQL = """
+SELECT CAST(y AS INTEGER) AS year, count(DISTINCT user_id) AS elite_users
+FROM (SELECT user_id, regexp_replace(unnest(string_split(replace(elite, '20,20', '2020'), ',')), '^\\s+|\\s+$', '', 'g') AS y
+      FROM users WHERE user_id IS NOT NULL)
+WHERE regexp_matches(y, '^[0-9]{4}$') GROUP BY 1
+"""
+
+FRIEND_COUNT_HISTOGRAM_SQL = f"""
+SELECT CAST(CASE WHEN nb_friends < 1 THEN -1 ELSE 1 << CAST(floor(log2(nb_friends)) AS INTEGER) END AS BIGINT) AS bucket_lo,
+       count(*) AS users
+FROM ({_U}) GROUP BY 1
+"""
+
+REPEAT_REVIEWER_PAIRS_SQL = f"""
+SELECT user_id, business_id, count(*) AS reviews, min(date) AS first_at, max(date) AS last_at,
+       CASE WHEN count(date) >= 2 THEN
+         arg_max_null(stars, struct_pack(d := date, r := review_id)) FILTER (WHERE date IS NOT NULL)
+         - arg_min_null(stars, struct_pack(d := date, r := review_id)) FILTER (WHERE date IS NOT NULL) END AS stars_change
+FROM ({_R}) GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -31,6 +31,7 @@ from reviewlake.functions.columns import (
     text_length,
     year_of,
 )
+from reviewlake.functions.sqltext import exact_timestamp, lenient_timestamp, nulls_last_order
 from reviewlake.operators.clean import (
     dedup_by_key,
     dedup_rows,
@@ -447,3 +448,90 @@ def cleaned(spark: SparkSession, tables_dir: str, entity_name: str) -> DataFrame
         "checkin": "checkin_events",
     }[entity_name]
     return CLEANERS[entity_name](table(spark, tables_dir, table_name))
+
+
+# ------------------------------------------------------- reference SQL
+# What each cleaning returns, stated in plain SQL over the raw tables
+# (``businesses``, ``reviews``, ``users``, ``tips``, ``checkin_events``).
+
+_REVIEW_OTHERS = sorted(c for c in REVIEW.silver_columns if c != "review_id")
+_BUSINESS_OTHERS = sorted(c for c in BUSINESS.silver_columns if c != "business_id")
+_USER_OTHERS = sorted(c for c in USER.silver_columns if c != "user_id")
+
+CLEAN_REVIEWS_SQL = f"""
+SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date, text_length,
+       engagement, year_partition
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY {nulls_last_order(_REVIEW_OTHERS)}) AS rn
+  FROM (
+    SELECT review_id, user_id, business_id, CAST(stars AS DOUBLE) AS stars, CAST(useful AS BIGINT) AS useful,
+           CAST(funny AS BIGINT) AS funny, CAST(cool AS BIGINT) AS cool, text, d AS date,
+           CAST(length(text) AS INTEGER) AS text_length,
+           CAST(useful AS BIGINT) + CAST(funny AS BIGINT) + CAST(cool AS BIGINT) AS engagement,
+           CAST(year(d) AS INTEGER) AS year_partition
+    FROM (SELECT *, {lenient_timestamp('date')} AS d FROM reviews)
+    WHERE review_id IS NOT NULL AND user_id IS NOT NULL AND business_id IS NOT NULL
+  )
+) WHERE rn = 1
+"""
+
+CLEAN_BUSINESSES_SQL = f"""
+SELECT business_id, name, address, city, state, postal_code, latitude, longitude, stars, review_count,
+       is_open, attributes, categories, hours, state_partition
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY {nulls_last_order(
+      _BUSINESS_OTHERS, {"attributes": ATTRIBUTE_FIELDS, "hours": HOURS_FIELDS})}) AS rn
+  FROM (
+    SELECT business_id, name, address, city, state, postal_code, latitude, longitude, stars,
+           CAST(review_count AS INTEGER) AS review_count,
+           CASE WHEN is_open IS NULL THEN NULL ELSE is_open <> 0 END AS is_open,
+           attributes, categories, hours, state AS state_partition
+    FROM businesses
+    WHERE business_id IS NOT NULL AND name IS NOT NULL AND address IS NOT NULL
+      AND city IS NOT NULL AND state IS NOT NULL
+  )
+) WHERE rn = 1
+"""
+
+CLEAN_USERS_SQL = f"""
+SELECT user_id, name, review_count, member_since, average_stars, nb_friends, elite_count, engagement,
+       year_partition
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {nulls_last_order(_USER_OTHERS)}) AS rn
+  FROM (
+    SELECT user_id, name, CAST(review_count AS BIGINT) AS review_count, m AS member_since,
+           CAST(average_stars AS DOUBLE) AS average_stars,
+           CAST(coalesce(len(string_split(friends, ',')), -1) AS INTEGER) AS nb_friends,
+           CAST(coalesce(len(string_split(elite, ',')), -1) AS INTEGER) AS elite_count,
+           CAST(useful AS BIGINT) + CAST(funny AS BIGINT) + CAST(cool AS BIGINT) AS engagement,
+           CAST(year(m) AS INTEGER) AS year_partition
+    FROM (SELECT *, {lenient_timestamp('member_since')} AS m FROM users)
+    WHERE user_id IS NOT NULL AND name IS NOT NULL
+  )
+) WHERE rn = 1
+"""
+
+CLEAN_TIPS_SQL = f"""
+SELECT DISTINCT user_id, business_id, text, d AS date, CAST(compliment_count AS BIGINT) AS compliment_count,
+       CAST(year(d) AS INTEGER) AS year
+FROM (SELECT *, {lenient_timestamp('date')} AS d FROM tips)
+WHERE business_id IS NOT NULL AND user_id IS NOT NULL AND text IS NOT NULL
+"""
+
+TYPED_CHECKINS_SQL = f"""
+SELECT business_id, t AS timestamp, CAST(year(t) AS INTEGER) AS year_partition
+FROM (SELECT *, {exact_timestamp('timestamp')} AS t FROM checkin_events)
+"""
+
+REVIEW_SILVER_SQL = CLEAN_REVIEWS_SQL
+USER_SILVER_SQL = CLEAN_USERS_SQL
+TIP_SILVER_SQL = CLEAN_TIPS_SQL
+CHECKIN_SILVER_SQL = TYPED_CHECKINS_SQL
+
+# Read back from a folder partitioned by state, an empty state is NULL.
+BUSINESS_SILVER_SQL = f"""
+SELECT business_id, name, address, city, CASE WHEN state = '' THEN NULL ELSE state END AS state,
+       postal_code, latitude, longitude, stars, review_count, is_open, attributes, categories, hours,
+       state_partition
+FROM ({CLEAN_BUSINESSES_SQL})
+"""

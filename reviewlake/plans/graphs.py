@@ -102,3 +102,22 @@ def friend_communities(spark: SparkSession, tables_dir: str, rounds: int = 5) ->
     """Communities of the friend graph by synchronous label propagation."""
     vertices, edges = friend_graph(spark, tables_dir)
     return G.label_propagation(vertices, edges, rounds).select(F.col("id").alias("user_id"), "label")
+
+
+# ------------------------------------------------------- reference SQL
+
+FRIEND_EDGES_SQL = """
+WITH e AS (
+  SELECT DISTINCT user_id, f AS friend_id
+  FROM (SELECT user_id, regexp_replace(unnest(string_split(friends, ',')), '^\\s+|\\s+$', '', 'g') AS f
+        FROM users WHERE user_id IS NOT NULL)
+  WHERE f <> '' AND f <> 'None' AND f <> user_id
+)
+SELECT user_id, friend_id, friend_id IN (SELECT user_id FROM users WHERE user_id IS NOT NULL) AS friend_known
+FROM e
+"""
+
+RECIPROCAL_FRIENDSHIPS_SQL = f"""
+SELECT least(user_id, friend_id) AS user_a, greatest(user_id, friend_id) AS user_b, count(*) = 2 AS mutual
+FROM ({FRIEND_EDGES_SQL}) GROUP BY 1, 2
+"""

@@ -485,3 +485,49 @@ __all__ = [
     "split_tokens",
     "year_of",
 ]
+
+
+# ------------------------------------------------------- reference SQL
+
+_BASE = "regexp_extract(name, '[^/]*$')"
+_KEYWORD = ("CASE WHEN lower({b}) LIKE '%business%' THEN 'business' WHEN lower({b}) LIKE '%review%' THEN 'review' "
+            "WHEN lower({b}) LIKE '%tip%' THEN 'tip' WHEN lower({b}) LIKE '%user%' THEN 'user' "
+            "WHEN lower({b}) LIKE '%checkin%' THEN 'checkin' END")
+
+ROUTE_LANDED_FILES_SQL = f"""
+SELECT name, base, starts_with(name, 'json_file/') AS in_landing,
+       {_KEYWORD.format(b='base')} AS by_keyword,
+       CASE WHEN contains(base, 'checkin_opti') THEN 'checkin'
+            WHEN stem IN ('business', 'review', 'tip', 'user', 'checkin') THEN stem END AS by_name
+FROM (
+  SELECT name, base,
+         CASE WHEN ends_with(p, '.json') THEN p[1:length(p) - 5] ELSE p END AS stem
+  FROM (
+    SELECT name, base, CASE WHEN starts_with(base, 'export_') THEN base[8:] ELSE base END AS p
+    FROM (SELECT DISTINCT name, {_BASE} AS base FROM landed_files)
+  )
+)
+"""
+
+CLEANING_LOSS_REPORT_SQL = f"""
+WITH counts AS (
+  SELECT 'business' AS entity, count(*) AS total,
+         count(*) FILTER (WHERE business_id IS NULL OR name IS NULL OR address IS NULL OR city IS NULL
+                          OR state IS NULL) AS missing,
+         (SELECT count(*) FROM ({E.CLEAN_BUSINESSES_SQL})) AS kept FROM businesses
+  UNION ALL
+  SELECT 'review', count(*), count(*) FILTER (WHERE review_id IS NULL OR user_id IS NULL OR business_id IS NULL),
+         (SELECT count(*) FROM ({E.CLEAN_REVIEWS_SQL})) FROM reviews
+  UNION ALL
+  SELECT 'user', count(*), count(*) FILTER (WHERE user_id IS NULL OR name IS NULL),
+         (SELECT count(*) FROM ({E.CLEAN_USERS_SQL})) FROM users
+  UNION ALL
+  SELECT 'tip', count(*), count(*) FILTER (WHERE business_id IS NULL OR user_id IS NULL OR text IS NULL),
+         (SELECT count(*) FROM ({E.CLEAN_TIPS_SQL})) FROM tips
+  UNION ALL
+  SELECT 'checkin', count(*), 0, count(*) FROM checkin_events
+)
+SELECT entity, 'kept' AS outcome, CAST(kept AS BIGINT) AS rows FROM counts
+UNION ALL SELECT entity, 'missing_required', CAST(missing AS BIGINT) FROM counts
+UNION ALL SELECT entity, 'duplicate', CAST(total - missing - kept AS BIGINT) FROM counts
+"""

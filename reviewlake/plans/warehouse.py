@@ -334,3 +334,38 @@ def reviews_by_period(spark: SparkSession, tables_dir: str, start: str = "2019-0
     lake = new_lake(spark, "gold-review-range")
     refresh_entity(E.table(spark, tables_dir, "reviews"), "review", lake)
     return read_range(spark, lake.database, "review", start, end)
+
+
+# ------------------------------------------------------- reference SQL
+# Gold rows as the gold reader returns them, over the raw export tables.
+
+GOLD_REVIEW_SQL = f"""
+SELECT review_id, user_id, business_id, stars, useful, funny, cool, date, text,
+       CAST(text_length AS BIGINT) AS text_length, engagement
+FROM ({E.CLEAN_REVIEWS_SQL})
+"""
+
+GOLD_USER_SQL = f"""
+SELECT user_id, name, member_since, review_count, average_stars, CAST(nb_friends AS BIGINT) AS nb_friends,
+       CAST(elite_count AS BIGINT) AS elite_count, engagement
+FROM ({E.CLEAN_USERS_SQL})
+"""
+
+GOLD_TIP_SQL = f"""
+SELECT user_id, business_id, compliment_count, date, text FROM ({E.CLEAN_TIPS_SQL})
+"""
+
+GOLD_CHECKIN_SQL = f"""
+SELECT business_id, timestamp FROM ({E.TYPED_CHECKINS_SQL})
+"""
+
+GOLD_BUSINESS_SQL = f"""
+SELECT business_id, categories, city, address, attributes, hours, is_open, latitude, longitude, name,
+       postal_code, CAST(review_count AS BIGINT) AS review_count, stars, state, state_partition
+FROM ({E.BUSINESS_SILVER_SQL})
+"""
+
+REVIEWS_BY_PERIOD_SQL = f"""
+SELECT * FROM ({GOLD_REVIEW_SQL})
+WHERE date >= TIMESTAMP '2019-01-01 00:00:00' AND date < TIMESTAMP '2020-01-01 00:00:00'
+"""
