@@ -9,6 +9,8 @@ paths and counts), never data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from reviewlake.functions.routing import (
 from reviewlake.plans import entities as E
 from reviewlake.plans import warehouse as W
 from reviewlake.sources import landing as L
-from reviewlake.sources.files import parquet_scan, table
+from reviewlake.sources.files import parquet_scan, read_dataset, table
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,10 +224,7 @@ def merge_review_files(spark: SparkSession, events: DataFrame, lines: DataFrame,
     snapshots = f"{table_dir}/snapshots"
     base = F.lower(base_name("name"))
     versions = L.object_versions(events).where(base.contains("review") & base.endswith(".json"))
-    try:
-        done = spark.read.schema("generation bigint").parquet(log_dir)
-    except Exception:
-        done = spark.createDataFrame([], "generation bigint")
+    done = read_dataset(spark, log_dir, "generation bigint")
     new_versions = versions.join(done, "generation", "left_anti").select("generation", "time_created")
     recs = L.records(lines.join(new_versions.select("generation"), "generation", "left_semi"))
     parsed = parse_review_records(recs, ["generation", "line_no", "item"])
@@ -253,10 +252,7 @@ def merge_review_files(spark: SparkSession, events: DataFrame, lines: DataFrame,
 
 
 def _current_snapshot(spark: SparkSession, snapshots: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(MERGED_SCHEMA + ", run string").parquet(snapshots)
-    except Exception:
-        return None
+    df = read_dataset(spark, snapshots, MERGED_SCHEMA + ", run string", ["run"])
     latest = df.agg(F.max("run")).first()[0]
     if latest is None:
         return None
@@ -322,7 +318,8 @@ def refresh_folder(spark: SparkSession, events: DataFrame, lines: DataFrame, lak
     The folder holds each top-level JSON name at its latest version.  Names
     route by exact name; per entity the latest file wins and rebuilds silver
     and gold, the others are superseded, and unrecognised names are skipped.
-    Entities without a file keep their gold.
+    Entities without a file keep their gold.  The (at most five) entity
+    rebuilds are independent and are submitted as concurrent Spark jobs.
     """
     versions = L.object_versions(events)
     folder = L.select_input_files(versions, exclude=exclude)
@@ -337,9 +334,9 @@ def refresh_folder(spark: SparkSession, events: DataFrame, lines: DataFrame, lak
         for r in folder.where(F.col("entity").isNotNull() & F.col("winner"))
         .select("entity", "generation").collect()
     ]
-    gold_rows = {}
-    for entity, generation in winners:
-        gold_rows[entity] = refresh_from_file(spark, lines, generation, entity, lake)
+    with ThreadPoolExecutor(max_workers=max(1, len(winners))) as pool:
+        futures = {e: pool.submit(refresh_from_file, spark, lines, g, e, lake) for e, g in winners}
+        gold_rows = {e: f.result() for e, f in futures.items()}
     counts = spark.createDataFrame(
         [(e, n) for e, n in gold_rows.items()], "entity string, rows bigint"
     )

@@ -61,3 +61,17 @@ def partitioned_parquet_sink(df: DataFrame, path: str, by: str | list[str]) -> N
         .partitionBy(*by)
         .parquet(path)
     )
+
+
+def read_dataset(spark: SparkSession, path: str, schema: StructType | str,
+                 partition_by: list[str] | None = None) -> DataFrame:
+    """Read a Parquet dataset, creating it empty first if it does not exist.
+
+    The empty write uses mode ``ignore``, so an existing dataset is left
+    exactly as it is.
+    """
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(schema).parquet(path)
