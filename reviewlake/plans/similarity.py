@@ -46,9 +46,10 @@ def shingles(word_list: Column, width: int = 3) -> Column:
 
 def minhash_signature(shingle_set: Column, hashes: int) -> Column:
     """``hashes`` MinHash values of a set, each from a differently seeded hash."""
-    return F.array(*[
-        F.array_min(F.transform(shingle_set, lambda s, k=k: F.xxhash64(s, F.lit(k)))) for k in range(hashes)
-    ])
+    def seeded(k: int):
+        return lambda s: F.xxhash64(s, F.lit(k))
+
+    return F.array(*[F.array_min(F.transform(shingle_set, seeded(k))) for k in range(hashes)])
 
 
 def near_duplicate_pairs(docs: DataFrame, bands: int = 12, rows: int = 5, min_similarity: float = 0.5) -> DataFrame:
