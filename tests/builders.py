@@ -34,11 +34,16 @@ SCHEMAS = {
 }
 
 
+def write_table_file(name: str, rows: list[dict], path: str) -> None:
+    """One export table's rows as a Parquet file at ``path``."""
+    schema = pa.schema(SCHEMAS[name])
+    cols = {f.name: [r.get(f.name) for r in rows] for f in schema}
+    pq.write_table(pa.table(cols, schema=schema), path)
+
+
 def write_tables(tables: dict[str, list[dict]]) -> str:
     """A fresh folder holding one Parquet file per given table."""
     folder = tempfile.mkdtemp(prefix="reviewlake-tables-")
     for name, rows in tables.items():
-        schema = pa.schema(SCHEMAS[name])
-        cols = {f.name: [r.get(f.name) for r in rows] for f in schema}
-        pq.write_table(pa.table(cols, schema=schema), os.path.join(folder, f"{name}.parquet"))
+        write_table_file(name, rows, os.path.join(folder, f"{name}.parquet"))
     return folder
