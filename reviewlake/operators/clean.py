@@ -29,8 +29,16 @@ def drop_corrupt(df: DataFrame, marker: str = CORRUPT_COLUMN) -> DataFrame:
 
 
 def require_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop a row if any listed column is NULL; empty strings are kept."""
-    return df.na.drop(how="any", subset=list(cols))
+    """Drop a row if any listed column is NULL; empty strings are kept.
+
+    Written as ``IS NOT NULL`` conjuncts, which reach the Parquet scan as
+    pushed filters.
+    """
+    cond = None
+    for c in cols:
+        term = F.col(c).isNotNull()
+        cond = term if cond is None else cond & term
+    return df if cond is None else df.where(cond)
 
 
 def require_non_empty(df: DataFrame, cols: Iterable[str]) -> DataFrame:
