@@ -33,6 +33,7 @@ from reviewlake.functions.columns import (
 )
 from reviewlake.functions.sqltext import exact_timestamp, lenient_timestamp, nulls_last_order
 from reviewlake.operators.clean import (
+    copy_partition_column,
     dedup_by_key,
     dedup_rows,
     drop_columns,
@@ -240,8 +241,8 @@ def clean_businesses(raw: DataFrame) -> DataFrame:
         "business_id", "name", "address", "city", "state", "postal_code", "latitude",
         "longitude", "stars", F.col("review_count").try_cast("int").alias("review_count"),
         nonzero_flag("is_open").alias("is_open"), "attributes", "categories", "hours",
-        F.col("state").alias("state_partition"),
     )
+    df = copy_partition_column(df, "state", "state_partition")
     return dedup_by_key(df, BUSINESS.key)
 
 

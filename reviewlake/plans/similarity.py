@@ -44,12 +44,16 @@ def shingles(word_list: Column, width: int = 3) -> Column:
     return F.when(n >= width, F.array_distinct(runs))
 
 
-def minhash_signature(shingle_set: Column, hashes: int) -> Column:
-    """``hashes`` MinHash values of a set, each from a differently seeded hash."""
-    def seeded(k: int):
-        return lambda s: F.xxhash64(s, F.lit(k))
+def minhash_signatures(docs: DataFrame, hashes: int) -> DataFrame:
+    """``hashes`` MinHash values per document, one column each (``h0`` ...).
 
-    return F.array(*[F.array_min(F.transform(shingle_set, seeded(k))) for k in range(hashes)])
+    Shingles are exploded into rows, hashed with differently seeded hashes
+    in one generated projection, and reduced per document with ``min``: a
+    decomposable aggregation, so a very long text is reduced map-side.
+    """
+    rows = docs.select("id", F.explode("shingles").alias("s"))
+    hashed = rows.select("id", *[F.xxhash64("s", F.lit(k)).alias(f"h{k}") for k in range(hashes)])
+    return hashed.groupBy("id").agg(*[F.min(f"h{k}").alias(f"h{k}") for k in range(hashes)])
 
 
 def near_duplicate_pairs(docs: DataFrame, bands: int = 12, rows: int = 5, min_similarity: float = 0.5) -> DataFrame:
@@ -61,11 +65,11 @@ def near_duplicate_pairs(docs: DataFrame, bands: int = 12, rows: int = 5, min_si
     probability above 0.9999, one with 0.3 with about 3%).  Candidates are
     then scored by their exact Jaccard index.
     """
-    sig = docs.select("id", minhash_signature(F.col("shingles"), bands * rows).alias("mh"))
+    sig = minhash_signatures(docs, bands * rows)
     banded = sig.select(
         "id",
         F.posexplode(F.array(*[
-            F.xxhash64(F.slice("mh", b * rows + 1, rows)) for b in range(bands)
+            F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]) for b in range(bands)
         ])).alias("band", "bucket"),
     )
     a = banded.select(F.col("id").alias("a"), "band", "bucket")

@@ -163,3 +163,50 @@ def test_silver_plans_stay_in_the_jvm(spark):
     clean = E.clean_reviews(spark.read.parquet(f"{d}/reviews.parquet"))
     plan = clean._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and plan.count("Exchange") == 1
+
+
+def test_json_reader_path_drops_corrupt_lines_and_matches_structs_by_name(spark, tmp_path):
+    # Made-up export lines: one malformed, one missing a required field, sparse nested objects.
+    lines = [
+        '{"business_id":"b1","name":"Alder","address":"1 Elm","city":"Ash","state":"PA","is_open":1,'
+        '"attributes":{"WiFi":"free"},"hours":{"Monday":"8-17","Friday":"8-22"}}',
+        '{"business_id":"b2","name":"Birch","address":"","city":"Oak","state":"NJ","is_open":0,'
+        '"attributes":{"HasTV":"True"}}',
+        '{"business_id":"b5","name":',
+        '{"business_id":"b6","address":"x","city":"y","state":"PA"}',
+    ]
+    path = tmp_path / "business.json"
+    path.write_text("\n".join(lines) + "\n")
+    from reviewlake.sources.files import json_scan
+
+    raw = json_scan(spark, str(path))
+    assert "_corrupt_record" in raw.columns
+    got = {r.business_id: r for r in E.clean_businesses(raw).collect()}
+    assert set(got) == {"b1", "b2"}
+    assert got["b1"].hours["Monday"] == "8-17" and got["b1"].hours["Friday"] == "8-22"
+    assert got["b1"].attributes["WiFi"] == "free" and got["b1"].attributes["HasTV"] is None
+    assert got["b2"].attributes["HasTV"] == "True" and got["b2"].hours is None
+    lake = W.new_lake(spark, "json-gold-test")
+    gold = W.refresh_entity(raw, "business", lake)
+    assert [f.name for f in gold.schema["attributes"].dataType.fields] == E.ATTRIBUTE_FIELDS
+    assert gold.count() == 2
+
+
+def test_bad_values_give_null_with_ansi_on_and_off(spark):
+    d = write_tables({"reviews": [
+        dict(review_id="r1", user_id="u", business_id="b", useful=9223372036854775807, funny=1, cool=0,
+             date="31/12/2019", text="x"),
+        dict(review_id="r2", user_id="u", business_id="b", useful=1, funny=1, cool=1, date="2020-02-30", text="y"),
+    ]})
+    results = []
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            results.append(sorted(tuple(r) for r in E.review_silver(spark, d).collect()))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert results[0] == results[1]
+    by_id = {r[0]: r for r in results[0]}
+    assert by_id["r1"][10] is None and by_id["r1"][8] is None
+    assert by_id["r2"][8] is None and by_id["r2"][10] == 3
