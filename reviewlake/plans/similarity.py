@@ -26,46 +26,47 @@ EARTH_RADIUS_KM = 6371.0088
 
 def words(text: Column) -> Column:
     """Lower-cased pieces of a text between runs of Unicode white space."""
-    return F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
+    trimmed = F.regexp_replace(F.lower(text), r"(?U)^\s+|\s+$", "")
+    return F.split(trimmed, r"(?U)\s+")
 
 
-def shingles(word_list: Column, width: int = 3) -> Column:
-    """Distinct runs of ``width`` consecutive words; NULL for shorter lists.
+def shingle_rows(docs: DataFrame, width: int = 3) -> DataFrame:
+    """One row per (id, shingle) occurrence: runs of ``width`` consecutive words.
 
-    The word list is zipped with copies of itself shifted by one place at a
-    time, so every run is built once (linear in the text length).
+    Words are exploded with their positions and each run is read with
+    ``lead`` over the document's own positions, so the work is linear in the
+    text and stays in generated code.  Texts with fewer words give nothing.
     """
-    n = F.array_size(word_list)
-    runs = word_list
-    for j in range(1, width):
-        shifted = F.slice(word_list, j + 1, F.greatest(n - j, F.lit(1)))
-        runs = F.zip_with(runs, shifted, lambda x, y: F.concat(x, F.lit(" "), y))
-    runs = F.filter(runs, lambda r: r.isNotNull())
-    return F.when(n >= width, F.array_distinct(runs))
+    pos = docs.select("id", F.posexplode(words(F.col("text"))).alias("pos", "w")).where(F.col("w") != "")
+    w = Window.partitionBy("id").orderBy("pos")
+    nxt = [F.lead("w", j).over(w) for j in range(1, width)]
+    runs = pos.select("id", F.concat_ws(" ", F.col("w"), *nxt).alias("s"), nxt[-1].isNotNull().alias("full"))
+    return runs.where("full").select("id", "s")
 
 
-def minhash_signatures(docs: DataFrame, hashes: int) -> DataFrame:
+def minhash_signatures(shingles: DataFrame, hashes: int) -> DataFrame:
     """``hashes`` MinHash values per document, one column each (``h0`` ...).
 
-    Shingles are exploded into rows, hashed with differently seeded hashes
-    in one generated projection, and reduced per document with ``min``: a
-    decomposable aggregation, so a very long text is reduced map-side.
+    Shingle rows are hashed with differently seeded hashes in one generated
+    projection and reduced per document with ``min``: a decomposable
+    aggregation, so a very long text is reduced map-side.
     """
-    rows = docs.select("id", F.explode("shingles").alias("s"))
-    hashed = rows.select("id", *[F.xxhash64("s", F.lit(k)).alias(f"h{k}") for k in range(hashes)])
+    hashed = shingles.select("id", *[F.xxhash64("s", F.lit(k)).alias(f"h{k}") for k in range(hashes)])
     return hashed.groupBy("id").agg(*[F.min(f"h{k}").alias(f"h{k}") for k in range(hashes)])
 
 
-def near_duplicate_pairs(docs: DataFrame, bands: int = 12, rows: int = 5, min_similarity: float = 0.5) -> DataFrame:
+def near_duplicate_pairs(shingles: DataFrame, bands: int = 12, rows: int = 5,
+                         min_similarity: float = 0.5) -> DataFrame:
     """Pairs of documents whose shingle sets are nearly the same.
 
-    ``docs`` has ``id`` and ``shingles``.  Each document gets ``bands``
-    signatures of ``rows`` MinHash values; two documents become candidates
-    when any band matches (a pair with Jaccard 0.9 collides with
-    probability above 0.9999, one with 0.3 with about 3%).  Candidates are
-    then scored by their exact Jaccard index.
+    ``shingles`` has one row per (``id``, ``s``).  Each document gets
+    ``bands`` signatures of ``rows`` MinHash values; two documents become
+    candidates when any band matches (a pair with Jaccard 0.9 collides with
+    probability above 0.9999, one with 0.3 with about 3%).  Only candidate
+    documents have their shingle sets gathered, to score the exact Jaccard
+    index.
     """
-    sig = minhash_signatures(docs, bands * rows)
+    sig = minhash_signatures(shingles, bands * rows)
     banded = sig.select(
         "id",
         F.posexplode(F.array(*[
@@ -75,8 +76,10 @@ def near_duplicate_pairs(docs: DataFrame, bands: int = 12, rows: int = 5, min_si
     a = banded.select(F.col("id").alias("a"), "band", "bucket")
     b = banded.select(F.col("id").alias("b"), "band", "bucket")
     cand = a.join(b, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    sa = docs.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-    sb = docs.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
+    ids = cand.select(F.col("a").alias("id")).unionByName(cand.select(F.col("b").alias("id"))).distinct()
+    sets = shingles.join(ids, "id", "left_semi").groupBy("id").agg(F.collect_set("s").alias("set"))
+    sa = sets.select(F.col("id").alias("a"), F.col("set").alias("sa"))
+    sb = sets.select(F.col("id").alias("b"), F.col("set").alias("sb"))
     scored = cand.join(sa, "a").join(sb, "b").select(
         "a", "b",
         (F.array_size(F.array_intersect("sa", "sb")) / F.array_size(F.array_union("sa", "sb"))).alias("similarity"),
@@ -87,10 +90,8 @@ def near_duplicate_pairs(docs: DataFrame, bands: int = 12, rows: int = 5, min_si
 def near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of different reviews whose texts are nearly the same."""
     r = cleaned(spark, tables_dir, "review").where(F.col("text").isNotNull())
-    docs = r.select(F.col("review_id").alias("id"), words(F.col("text")).alias("words"))
-    docs = docs.select("id", shingles(F.col("words")).alias("shingles"))
-    docs = docs.where(F.col("shingles").isNotNull())
-    pairs = near_duplicate_pairs(docs)
+    shingles = shingle_rows(r.select(F.col("review_id").alias("id"), "text"))
+    pairs = near_duplicate_pairs(shingles)
     return pairs.select(F.col("a").alias("review_a"), F.col("b").alias("review_b"), "similarity")
 
 
