@@ -536,3 +536,45 @@ SELECT business_id, name, address, city, CASE WHEN state = '' THEN NULL ELSE sta
        state_partition
 FROM ({CLEAN_BUSINESSES_SQL})
 """
+
+
+# ------------------------------------------------------------ silver layout
+
+LAYOUT_TABLES = [("business", "businesses"), ("review", "reviews"), ("user", "users"), ("tip", "tips"),
+                 ("checkin", "checkin_events")]
+
+
+def partition_layout(silver: DataFrame, entity: Entity) -> DataFrame:
+    """Rows, files and bytes of each partition of a written silver dataset.
+
+    Read from the files' own metadata columns (path and size), so the check
+    costs one scan of the partition column and never reads the data columns.
+    """
+    part = F.col(entity.partition).cast("string")
+    per_file = silver.select(
+        part.alias("partition_value"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("bytes"),
+    ).groupBy("partition_value", "file").agg(F.count(F.lit(1)).alias("rows"), F.max("bytes").alias("bytes"))
+    return per_file.groupBy("partition_value").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("bytes").cast("bigint").alias("bytes"),
+    ).select(F.lit(entity.name).alias("entity"), "partition_value", "rows", "files", "bytes")
+
+
+def silver_partition_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the five silver datasets and report rows, files and bytes per partition."""
+    session.prepare(spark)
+    root = session.new_work_dir(spark, "silver-layout")
+    out = None
+    for entity_name, table_name in LAYOUT_TABLES:
+        raw = table(spark, tables_dir, table_name)
+        cleaned_rows = CLEANERS[entity_name](raw)
+        entity = ENTITIES[entity_name]
+        path = f"{root}/{entity_name}"
+        partitioned_parquet_sink(cleaned_rows, path, entity.partition)
+        written = parquet_scan(spark, path, silver_schema(cleaned_rows, entity))
+        layout = partition_layout(written, entity)
+        out = layout if out is None else out.unionByName(layout)
+    return out

@@ -210,3 +210,17 @@ def test_bad_values_give_null_with_ansi_on_and_off(spark):
     by_id = {r[0]: r for r in results[0]}
     assert by_id["r1"][10] is None and by_id["r1"][8] is None
     assert by_id["r2"][8] is None and by_id["r2"][10] == 3
+
+
+def test_silver_partition_layout_accounts_for_every_row(spark):
+    from tests.conftest import tables
+
+    d = tables("sf0.01")
+    layout = E.silver_partition_layout(spark, d).collect()
+    per_entity = {}
+    for r in layout:
+        assert r.files >= 1 and r.bytes > 0
+        per_entity[r.entity] = per_entity.get(r.entity, 0) + r.rows
+    assert per_entity["review"] == E.cleaned(spark, d, "review").count()
+    assert per_entity["checkin"] == E.cleaned(spark, d, "checkin").count()
+    assert any(r.entity == "review" and r.partition_value is None for r in layout)
