@@ -99,3 +99,26 @@ def test_hourly_stream_restart_counts_each_row_once(spark, tmp_path):
         key = (r["business_id"], int(r["timestamp"][11:13]))
         expect[key] = expect.get(key, 0) + 1
     assert got == expect
+
+
+def test_review_stream_keeps_first_delivery_across_files_and_restarts(spark, tmp_path):
+    src = tmp_path / "reviews"
+    os.makedirs(src)
+    out, ckpt = str(tmp_path / "kept"), str(tmp_path / "ckpt")
+    first = [dict(review_id="r1", user_id="u", business_id="b1", stars=1.0, text="v1", date="2020-01-01"),
+             dict(review_id="r2", user_id="u", business_id="b1", stars=2.0, text="x", date="2020-01-02"),
+             dict(review_id="r1", user_id="u", business_id="b1", stars=5.0, text="v2", date="2020-01-03")]
+    second = [dict(review_id="r1", user_id="u", business_id="b2", stars=4.0, text="v3", date="2021-01-01"),
+              dict(review_id="r3", user_id="u", business_id="b2", stars=3.0, text="y", date="2021-02-01"),
+              dict(review_id=None, user_id="u", business_id="b2", stars=1.0, text="z")]
+    write_table_file("reviews", first, str(src / "part-0.parquet"))
+    S.dedup_stream(spark, str(src), out, ckpt)
+    write_table_file("reviews", second, str(src / "part-1.parquet"))
+    kept = S.dedup_stream(spark, str(src), out, ckpt)
+    kept = S.dedup_stream(spark, str(src), out, ckpt)
+    got = {r.review_id: r.text for r in kept.collect()}
+    assert got == {"r1": "v1", "r2": "x", "r3": "y"}
+    assert kept.count() == 3
+    stats = S.business_stats_stream(spark, out, str(tmp_path / "stats"), str(tmp_path / "ckpt2"))
+    got = {r.business_id: (r.reviews, r.stars_avg, r.last_review_at.year) for r in stats.collect()}
+    assert got == {"b1": (2, 1.5, 2020), "b2": (1, 3.0, 2021)}
