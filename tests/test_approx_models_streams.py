@@ -122,3 +122,11 @@ def test_review_stream_keeps_first_delivery_across_files_and_restarts(spark, tmp
     stats = S.business_stats_stream(spark, out, str(tmp_path / "stats"), str(tmp_path / "ckpt2"))
     got = {r.business_id: (r.reviews, r.stars_avg, r.last_review_at.year) for r in stats.collect()}
     assert got == {"b1": (2, 1.5, 2020), "b2": (1, 3.0, 2021)}
+
+
+def test_open_prediction_ranks_open_businesses_higher(spark):
+    rows = M.business_open_prediction(spark, tables("sf0.1")).collect()
+    pos = [r.probability for r in rows if r.label == 1]
+    neg = [r.probability for r in rows if r.label == 0]
+    auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
+    assert auc >= 0.6 and all(0.0 <= r.probability <= 1.0 for r in rows)
