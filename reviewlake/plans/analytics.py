@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlake import session
 from reviewlake.functions.columns import split_labels, strip_ws
 from reviewlake.plans import entities as _E
 from reviewlake.plans.entities import cleaned
@@ -378,7 +377,6 @@ def duplicate_review_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_reviewer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users who reviewed one business more than once, with the rating change."""
     r = _reviews(spark, tables_dir)
-    dated = F.when(F.col("date").isNotNull(), F.struct("date", "review_id"))
     g = r.groupBy("user_id", "business_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.min("date").alias("first_at"),
@@ -387,7 +385,6 @@ def repeat_reviewer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.when(F.col("date").isNotNull(), F.struct("date", "review_id", "stars"))).alias("first_r"),
         F.max(F.when(F.col("date").isNotNull(), F.struct("date", "review_id", "stars"))).alias("last_r"),
     )
-    del dated
     change = F.when(F.col("dated") >= 2, F.col("last_r.stars") - F.col("first_r.stars"))
     return g.where(F.col("reviews") >= 2).select(
         "user_id", "business_id", "reviews", "first_at", "last_at", change.alias("stars_change")
@@ -676,22 +673,10 @@ def approx_checkin_heavy_hitters(spark: SparkSession, tables_dir: str, share: fl
     """
     c = _checkins(spark, tables_dir)
     per = c.groupBy("business_id").agg(F.count(F.lit(1)).alias("checkins_estimate"))
-    total = F.sum("checkins_estimate").over(Window.partitionBy())
-    del total
     n = c.agg(F.count(F.lit(1))).first()[0]
     return per.where(F.col("checkins_estimate") >= F.lit(share * n))
 
 
-def _prepared(fn):
-    def run(spark: SparkSession, tables_dir: str, *args, **kwargs):
-        session.prepare(spark)
-        return fn(spark, tables_dir, *args, **kwargs)
-
-    run.__name__ = fn.__name__
-    run.__doc__ = fn.__doc__
-    return run
-
-
 # ------------------------------------------------------- reference SQL
 # What the queries return, stated in plain SQL over the raw export tables.
 

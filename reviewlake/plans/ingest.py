@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from reviewlake import session
 from reviewlake.functions import jsonlines as J
-from reviewlake.functions.columns import engagement, parse_timestamp, split_tokens, text_length, year_of
+from reviewlake.functions.columns import engagement, parse_timestamp, text_length
 from reviewlake.functions.routing import (
-    ENTITIES,
+    KEYWORD_ORDER,
     LANDING_PREFIX,
     base_name,
     route_by_keyword,
@@ -27,7 +27,7 @@ from reviewlake.functions.routing import (
 from reviewlake.plans import entities as E
 from reviewlake.plans import warehouse as W
 from reviewlake.sources import landing as L
-from reviewlake.sources.files import parquet_scan, read_dataset, table
+from reviewlake.sources.files import read_dataset, table
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,9 +159,6 @@ def land_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- parsing reviews
 
 
-REVIEW_RECORD_FIELDS = ["review_id", "user_id", "business_id", "text", "date"]
-
-
 def parse_review_records(recs: DataFrame, keep: list[str]) -> DataFrame:
     """Typed review fields from VARIANT records, strictly by JSON type."""
     rec = F.col("rec")
@@ -376,7 +373,7 @@ ARRIVAL_REPORT_SCHEMA = "generation bigint, name string, entity string, gold_row
 def keyword_entity(name: str) -> str | None:
     """Entity of a landing name by keyword, on the part after the landing folder."""
     rel = name[len(LANDING_PREFIX):].lower() if name.startswith(LANDING_PREFIX) else name.lower()
-    for k in ["business", "review", "tip", "user", "checkin"]:
+    for k in KEYWORD_ORDER:
         if k in rel:
             return k
     return None
@@ -467,21 +464,6 @@ def cleaning_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-__all__ = [
-    "ENTITIES",
-    "cleaning_loss_report",
-    "file_arrival_refresh",
-    "folder_refresh",
-    "ingest_audit",
-    "land_new_files",
-    "malformed_line_quarantine",
-    "parse_landed_reviews",
-    "review_incremental_merge",
-    "route_landed_files",
-    "parquet_scan",
-    "split_tokens",
-    "year_of",
-]
 
 
 # ------------------------------------------------------- reference SQL

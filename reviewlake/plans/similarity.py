@@ -13,7 +13,6 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlake import session
 from reviewlake.functions.columns import split_labels
 from reviewlake.plans.entities import cleaned
 
@@ -206,7 +205,3 @@ def nearby_competitors(spark: SparkSession, tables_dir: str, radius_km: float =
         F.col("nearest.b").alias("nearest_id"),
         F.col("nearest.km").alias("nearest_km"),
     )
-
-
-def _prepare(spark: SparkSession) -> None:
-    session.prepare(spark)
