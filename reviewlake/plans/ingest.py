@@ -144,7 +144,7 @@ def land_files(spark: SparkSession, events: DataFrame, lines: DataFrame, bronze:
     report.write.mode("overwrite").parquet(report_dir)
     report = spark.read.schema(LANDING_REPORT_SCHEMA).parquet(report_dir)
     landed = report.where(F.col("status") == "landed").select("generation", "name")
-    L.append_to_bronze(lines.join(landed, "generation", "inner"), bronze)
+    L.append_to_bronze(lines.join(landed, "generation", "inner"), bronze, landed)
     return report
 
 

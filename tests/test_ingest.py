@@ -77,7 +77,7 @@ def test_landing_skips_known_names_and_reruns_land_nothing(spark, tmp_path):
     d = write_tables({
         "landed_files": [event(1, "json_file/a_review.json", 1), event(2, "json_file/a_review.json", 2),
                          event(3, "json_file/tip.json", 3), event(4, "json_file/notes.txt", 4)],
-        "file_lines": [dict(generation=g, line_no=1, line="{}") for g in (1, 2, 3, 4)],
+        "file_lines": [dict(generation=g, line_no=1, line="{}") for g in (1, 2, 4)],
     })
     events = spark.read.parquet(f"{d}/landed_files.parquet")
     lines = spark.read.parquet(f"{d}/file_lines.parquet")
@@ -86,7 +86,7 @@ def test_landing_skips_known_names_and_reruns_land_nothing(spark, tmp_path):
     assert first == {1: "landed", 2: "skipped", 3: "landed"}
     again = {r.generation: r.status for r in I.land_files(spark, events, lines, bronze, str(tmp_path / "r2")).collect()}
     assert again == {1: "skipped", 2: "skipped", 3: "skipped"}
-    assert spark.read.parquet(bronze).count() == 2
+    assert spark.read.parquet(bronze).count() == 1
 
 
 def review_line(rid, stars, text):
