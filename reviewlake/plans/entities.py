@@ -272,8 +272,6 @@ def clean_users(raw: DataFrame, signup_column: str = "member_since") -> DataFram
     """
     if signup_column != "member_since" and signup_column in raw.columns:
         raw = raw.withColumnRenamed(signup_column, "member_since")
-    elif "member_since" not in raw.columns and "yelping_since" in raw.columns:
-        raw = raw.withColumnRenamed("yelping_since", "member_since")
     df = conform_raw(raw, USER)
     df = df.select(
         "user_id", "name", "review_count",

@@ -288,13 +288,7 @@ def entity_records(lines: DataFrame, entity: str) -> DataFrame:
         wide_rows = E.flatten_checkins(base.where(F.col("wide")).select("business_id", "date"), 1.0)
         return long_rows.unionByName(wide_rows)
     entity_spec = E.ENTITIES[entity]
-    fields = entity_spec.raw_fields
-    if entity == "user":
-        fields = fields + [("yelping_since", "string")]
-    typed = L.typed_fields(recs, fields, keep=[])
-    if entity == "user":
-        typed = typed.withColumn("member_since", F.coalesce("member_since", "yelping_since")).drop("yelping_since")
-    return typed
+    return L.typed_fields(recs, entity_spec.raw_fields, keep=[])
 
 
 def refresh_from_file(spark: SparkSession, lines: DataFrame, generation: int, entity: str,
