@@ -16,21 +16,6 @@ from pyspark.sql import functions as F
 CHECKPOINT_EVERY = 3
 
 
-def _persist(df: DataFrame, i: int, previous: DataFrame | None) -> DataFrame:
-    """Keep one iteration's state: checkpointed every few rounds, else cached.
-
-    The previous round's cached state is released once the new one exists.
-    """
-    if i % CHECKPOINT_EVERY == 0:
-        out = df.checkpoint(eager=True)
-    else:
-        out = df.cache()
-        out.count()
-    if previous is not None and previous.storageLevel.useMemory:
-        previous.unpersist()
-    return out
-
-
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge, each ordered pair once, no self-loops."""
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(F.col("src") != F.col("dst"))
@@ -54,8 +39,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
             "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.col("offer") < F.col("label")).alias("changed"),
         )
-        prev = new = _persist(new, i, prev if i > 1 else None)
+        new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.cache()
         changed = new.where("changed").count()
+        if i > 1 and prev.storageLevel.useMemory:
+            prev.unpersist()
+        prev = new
         labels = new.select("id", "label")
         if changed == 0:
             break
