@@ -41,3 +41,12 @@ def nulls_last_order(columns: list[str], struct_fields: dict[str, list[str]] | N
         else:
             parts.append(f"{c} NULLS LAST")
     return ", ".join(parts)
+
+
+# Unicode white space: separators, ASCII controls \t-\r and U+0085.
+WHITE_SPACE_CLASS = r"[\s\pZ\x{85}\x{0B}]"
+
+
+def strip_white_space(col: str) -> str:
+    """Remove surrounding Unicode white space, as the Spark side does."""
+    return f"regexp_replace({col}, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g')"

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import split_labels, strip_ws
+from reviewlake.functions.sqltext import strip_white_space
 from reviewlake.plans import entities as _E
 from reviewlake.plans.entities import cleaned
 from reviewlake.sources.files import table
@@ -826,3 +827,114 @@ SELECT user_id, business_id, count(*) AS reviews, min(date) AS first_at, max(dat
          - arg_min_null(stars, struct_pack(d := date, r := review_id)) FILTER (WHERE date IS NOT NULL) END AS stars_change
 FROM ({_R}) GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+_CITY_KEY = f"lower({strip_white_space('city')})"
+_PER_BUSINESS = f"SELECT business_id, count(*) AS n, sum(stars) AS s, count(stars) AS c FROM ({_R}) GROUP BY 1"
+
+CITY_TOP_BUSINESSES_SQL = f"""
+SELECT state, city, CAST(rank AS INTEGER) AS rank, business_id, name, reviews, stars FROM (
+  SELECT state_partition AS state, {_CITY_KEY} AS city, business_id, name,
+         CAST(coalesce(n, 0) AS BIGINT) AS reviews, stars,
+         row_number() OVER (PARTITION BY state_partition, {_CITY_KEY}
+                            ORDER BY coalesce(n, 0) DESC, stars DESC NULLS LAST, business_id) AS rank
+  FROM ({_B}) LEFT JOIN ({_PER_BUSINESS}) USING (business_id) WHERE city IS NOT NULL
+) WHERE rank <= 10
+"""
+
+CATEGORY_STATE_RATINGS_SQL = f"""
+SELECT category, state, CAST(sum(n) AS BIGINT) AS reviews, sum(s) / sum(c) AS stars_avg, count(*) AS businesses
+FROM (SELECT business_id, state_partition AS state, unnest({_LABELS}) AS category FROM ({_B}))
+JOIN ({_PER_BUSINESS}) USING (business_id)
+GROUP BY 1, 2 HAVING sum(n) >= 20
+"""
+
+BUSINESS_360_SQL = f"""
+SELECT business_id, name, city, state_partition AS state, is_open, stars,
+       CAST(coalesce(r.n, 0) AS BIGINT) AS reviews, r.s / r.c AS review_stars_avg,
+       CAST(coalesce(t.n, 0) AS BIGINT) AS tips, CAST(coalesce(t.comp, 0) AS BIGINT) AS tip_compliments,
+       CAST(coalesce(k.n, 0) AS BIGINT) AS checkins, k.last AS last_checkin_at
+FROM ({_B}) b
+LEFT JOIN ({_PER_BUSINESS}) r USING (business_id)
+LEFT JOIN (SELECT business_id, count(*) AS n, sum(compliment_count) AS comp FROM ({_T}) GROUP BY 1) t USING (business_id)
+LEFT JOIN (SELECT business_id, count(*) AS n, max(timestamp) AS last FROM ({_C}) GROUP BY 1) k USING (business_id)
+"""
+
+USER_360_SQL = f"""
+SELECT user_id, name, member_since, nb_friends, CAST(coalesce(r.n, 0) AS BIGINT) AS reviews,
+       CAST(coalesce(r.nb, 0) AS BIGINT) AS businesses_reviewed, r.avg_stars AS review_stars_avg,
+       CAST(coalesce(t.n, 0) AS BIGINT) AS tips,
+       CASE WHEN r.last IS NULL THEN t.last WHEN t.last IS NULL THEN r.last ELSE greatest(r.last, t.last) END
+         AS last_active_at
+FROM ({_U}) u
+LEFT JOIN (SELECT user_id, count(*) AS n, count(DISTINCT business_id) AS nb, avg(stars) AS avg_stars,
+                  max(date) AS last FROM ({_R}) GROUP BY 1) r USING (user_id)
+LEFT JOIN (SELECT user_id, count(*) AS n, max(date) AS last FROM ({_T}) GROUP BY 1) t USING (user_id)
+"""
+
+ORPHAN_REFERENCES_SQL = f"""
+WITH r AS ({_R}), t AS ({_T}), b AS (SELECT business_id AS id FROM ({_B})), u AS (SELECT user_id AS id FROM ({_U})),
+refs AS (
+  SELECT 'review' AS source, 'business_id' AS column_name, business_id AS id FROM r
+  UNION ALL SELECT 'review', 'user_id', user_id FROM r
+  UNION ALL SELECT 'tip', 'business_id', business_id FROM t
+  UNION ALL SELECT 'tip', 'user_id', user_id FROM t
+)
+SELECT source, column_name, count(*) AS refs,
+       count(*) FILTER (WHERE NOT known) AS orphans,
+       count(DISTINCT id) FILTER (WHERE NOT known) AS distinct_orphans
+FROM (SELECT source, column_name, id,
+             CASE WHEN column_name = 'business_id' THEN id IN (SELECT id FROM b) ELSE id IN (SELECT id FROM u) END AS known
+      FROM refs WHERE id IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+SIGNUP_COHORT_ACTIVITY_SQL = f"""
+WITH u AS (SELECT user_id, year_partition AS signup_year FROM ({_U}) WHERE year_partition IS NOT NULL),
+sizes AS (SELECT signup_year, count(*) AS cohort_size FROM u GROUP BY 1)
+SELECT signup_year, r.year_partition AS review_year, count(*) AS reviews, count(DISTINCT r.user_id) AS reviewers,
+       any_value(cohort_size) AS cohort_size
+FROM ({_R}) r JOIN u USING (user_id) JOIN sizes USING (signup_year)
+WHERE r.year_partition IS NOT NULL GROUP BY 1, 2
+"""
+
+STATE_MONTHLY_REVIEWS_SQL = f"""
+WITH m AS (
+  SELECT b.state_partition AS state, CAST(date_trunc('month', r.date) AS DATE) AS month, count(*) AS reviews,
+         avg(r.stars) AS stars_avg
+  FROM ({_R}) r JOIN ({_B}) b USING (business_id) WHERE r.date IS NOT NULL GROUP BY 1, 2
+)
+SELECT m.state, m.month, m.reviews, m.stars_avg, CAST(coalesce(p.reviews, 0) AS BIGINT) AS reviews_prev_year
+FROM m LEFT JOIN m p ON p.state = m.state AND p.month = m.month - INTERVAL 12 MONTH
+"""
+
+CITY_NAME_VARIANTS_SQL = f"""
+SELECT state, city_key, variant, businesses,
+       row_number() OVER (PARTITION BY state, city_key ORDER BY businesses DESC, variant) = 1 AS canonical
+FROM (SELECT state_partition AS state, {_CITY_KEY} AS city_key, city AS variant, count(*) AS businesses
+      FROM ({_B}) WHERE city IS NOT NULL GROUP BY 1, 2, 3)
+"""
+
+TOP_WORDS_BY_STARS_SQL = f"""
+SELECT stars, CAST(rank AS INTEGER) AS rank, word, occurrences FROM (
+  SELECT stars, word, count(*) AS occurrences,
+         row_number() OVER (PARTITION BY stars ORDER BY count(*) DESC, word) AS rank
+  FROM (SELECT stars, unnest(regexp_extract_all(lower(text), '\\pL+')) AS word FROM ({_R})
+        WHERE stars IS NOT NULL AND text IS NOT NULL)
+  GROUP BY 1, 2
+) WHERE rank <= 20
+"""
+
+ROLLING_BUSINESS_RATING_SQL = f"""
+SELECT review_id, business_id, date,
+       row_number() OVER w AS position,
+       avg(stars) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS rolling_avg
+FROM ({_R}) WHERE business_id IS NOT NULL AND date IS NOT NULL AND stars IS NOT NULL
+WINDOW w AS (PARTITION BY business_id ORDER BY date, review_id)
+"""
+
+REVIEW_SAMPLE_BY_STARS_SQL = f"""
+SELECT review_id, business_id, stars, text FROM (
+  SELECT *, count(*) OVER (PARTITION BY stars) AS n FROM ({_R}) WHERE stars IS NOT NULL
+)
+WHERE CAST(('0x' || substr(md5('0:' || review_id), 1, 8)) AS UBIGINT) < least(1.0, 1000.0 / n) * 4294967296.0
+"""

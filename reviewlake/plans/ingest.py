@@ -504,3 +504,12 @@ SELECT entity, 'kept' AS outcome, CAST(kept AS BIGINT) AS rows FROM counts
 UNION ALL SELECT entity, 'missing_required', CAST(missing AS BIGINT) FROM counts
 UNION ALL SELECT entity, 'duplicate', CAST(total - missing - kept AS BIGINT) FROM counts
 """
+
+LAND_NEW_FILES_SQL = """
+WITH v AS (SELECT generation, any_value(name) AS name, min(time_created) AS t FROM landed_files
+           WHERE ends_with(name, '.json') GROUP BY 1),
+f AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY t, generation) AS k FROM v)
+SELECT generation, name, CASE WHEN k = 1 THEN 'landed' ELSE 'skipped' END AS status,
+       CAST((SELECT count(*) FROM file_lines l WHERE l.generation = f.generation) AS BIGINT) AS lines
+FROM f
+"""
