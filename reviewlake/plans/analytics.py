@@ -938,3 +938,57 @@ SELECT review_id, business_id, stars, text FROM (
 )
 WHERE CAST(('0x' || substr(md5('0:' || review_id), 1, 8)) AS UBIGINT) < least(1.0, 1000.0 / n) * 4294967296.0
 """
+
+_DAY_OK = "regexp_full_match({v}, '(\\d{{1,2}}):(\\d{{1,2}})-(\\d{{1,2}}):(\\d{{1,2}})')"
+
+
+def _day_sql(field: str) -> tuple[str, str, str, str]:
+    raw = f'hours."{field}"'
+    v = strip_white_space(raw)
+    ok = _DAY_OK.format(v=v)
+    parts = [f"CAST(regexp_extract({v}, '(\\d+):(\\d+)-(\\d+):(\\d+)', {i}) AS INTEGER)" for i in range(1, 5)]
+    valid = f"({ok} AND {parts[0]} <= 23 AND {parts[2]} <= 23 AND {parts[1]} <= 59 AND {parts[3]} <= 59)"
+    o = f"({parts[0]} * 60 + {parts[1]})"
+    c = f"({parts[2]} * 60 + {parts[3]})"
+    listed = f"CASE WHEN {raw} IS NOT NULL THEN 1 ELSE 0 END"
+    equal = f"CASE WHEN {raw} IS NOT NULL AND coalesce({valid}, false) AND {o} = {c} THEN 1 ELSE 0 END"
+    bad = f"CASE WHEN {raw} IS NOT NULL AND NOT coalesce({valid}, false) THEN 1 ELSE 0 END"
+    minutes = (f"CASE WHEN {raw} IS NULL OR NOT coalesce({valid}, false) THEN 0 WHEN {c} > {o} THEN {c} - {o} "
+               f"WHEN {c} < {o} THEN {c} + 1440 - {o} ELSE 0 END")
+    return listed, equal, bad, minutes
+
+
+_DAYS = [_day_sql(f) for f in _E.HOURS_FIELDS]
+
+WEEKLY_OPEN_HOURS_SQL = f"""
+SELECT business_id,
+       CAST({" + ".join(d[0] for d in _DAYS)} AS INTEGER) AS days_listed,
+       CAST({" + ".join(d[1] for d in _DAYS)} AS INTEGER) AS days_equal,
+       CAST({" + ".join(d[2] for d in _DAYS)} AS INTEGER) AS days_unparseable,
+       CAST({" + ".join(d[3] for d in _DAYS)} AS BIGINT) AS open_minutes
+FROM ({_B})
+"""
+
+BUSINESS_ATTRIBUTE_PAIRS_SQL = f"""
+SELECT business_id, attribute, value, clean,
+       CASE WHEN clean = 'True' THEN true WHEN clean = 'False' THEN false END AS flag
+FROM (
+  SELECT business_id, attribute, value,
+         regexp_replace(regexp_replace({strip_white_space('value')}, '^u?''', ''), '''$', '') AS clean
+  FROM ({" UNION ALL ".join(
+      f"SELECT business_id, '{a}' AS attribute, attributes.\"{a}\" AS value FROM ({_B})" for a in _E.ATTRIBUTE_FIELDS)})
+  WHERE value IS NOT NULL
+)
+"""
+
+_NB = f"SELECT business_id, {_LABELS} AS labels FROM ({_B})"
+
+CATEGORY_PAIRS_SQL = f"""
+WITH nb AS (SELECT * FROM ({_NB}) WHERE len(labels) > 0),
+one AS (SELECT business_id, unnest(labels) AS l FROM nb),
+cnt AS (SELECT l, count(*) AS n FROM one GROUP BY 1),
+pairs AS (SELECT a.l AS label_a, c.l AS label_b, count(*) AS businesses
+          FROM one a JOIN one c USING (business_id) WHERE a.l < c.l GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT label_a, label_b, businesses, businesses * (SELECT count(*) FROM nb) / (ca.n * cb.n) AS lift
+FROM pairs JOIN cnt ca ON ca.l = label_a JOIN cnt cb ON cb.l = label_b
+"""

@@ -31,7 +31,7 @@ from reviewlake.functions.columns import (
     text_length,
     year_of,
 )
-from reviewlake.functions.sqltext import exact_timestamp, lenient_timestamp, nulls_last_order
+from reviewlake.functions.sqltext import exact_timestamp, lenient_timestamp, nulls_last_order, strip_white_space
 from reviewlake.operators.clean import (
     copy_partition_column,
     dedup_by_key,
@@ -522,6 +522,15 @@ SELECT business_id, t AS timestamp, CAST(year(t) AS INTEGER) AS year_partition
 FROM (SELECT *, {exact_timestamp('timestamp')} AS t FROM checkin_events)
 """
 
+CHECKIN_FLATTEN_SQL = f"""
+SELECT business_id, tok AS timestamp FROM (
+  SELECT business_id, {strip_white_space('unnest(string_split(date, \',\'))')} AS tok FROM checkins
+  WHERE business_id IS NOT NULL
+    AND CAST(('0x' || substr(md5('0:' || business_id), 1, 8)) AS UBIGINT) < 0.05 * 4294967296.0
+    AND business_id <> '' AND date IS NOT NULL AND date <> ''
+) WHERE tok <> ''
+"""
+
 REVIEW_SILVER_SQL = CLEAN_REVIEWS_SQL
 USER_SILVER_SQL = CLEAN_USERS_SQL
 TIP_SILVER_SQL = CLEAN_TIPS_SQL

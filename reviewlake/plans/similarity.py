@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.columns import split_labels
+from reviewlake.plans import analytics as A
 from reviewlake.plans.entities import cleaned
 
 # Mean Earth radius, km, for great-circle distances.
@@ -205,3 +206,39 @@ def nearby_competitors(spark: SparkSession, tables_dir: str, radius_km: float =
         F.col("nearest.b").alias("nearest_id"),
         F.col("nearest.km").alias("nearest_km"),
     )
+
+
+# ------------------------------------------------------- reference SQL
+# Brute-force statements of the same answers, for checking on small tables.
+
+NEARBY_COMPETITORS_SQL = f"""
+WITH b AS (SELECT business_id, latitude, longitude, labels FROM ({A._NB}) JOIN ({A._B}) USING (business_id)
+           WHERE is_open AND latitude IS NOT NULL AND longitude IS NOT NULL),
+p AS (
+  SELECT a.business_id AS a, c.business_id AS c,
+         {2 * EARTH_RADIUS_KM} * asin(least(1.0, sqrt(
+           pow(sin((radians(c.latitude) - radians(a.latitude)) / 2), 2)
+           + cos(radians(a.latitude)) * cos(radians(c.latitude))
+             * pow(sin((radians(c.longitude) - radians(a.longitude)) / 2), 2)))) AS km
+  FROM b a JOIN b c ON a.business_id <> c.business_id AND len(list_intersect(a.labels, c.labels)) > 0
+)
+SELECT b.business_id, count(p.c) AS competitors,
+       arg_min(p.c, struct_pack(k := p.km, i := p.c)) AS nearest_id, min(p.km) AS nearest_km
+FROM b LEFT JOIN p ON p.a = b.business_id AND p.km <= 1.0
+GROUP BY 1
+"""
+
+SIMILAR_BUSINESSES_BY_CATEGORY_SQL = f"""
+WITH nb AS (SELECT * FROM ({A._NB}) WHERE len(labels) > 0),
+p AS (
+  SELECT a.business_id, c.business_id AS other_id, len(list_intersect(a.labels, c.labels)) AS i,
+         len(a.labels) AS na, len(c.labels) AS nc
+  FROM nb a JOIN nb c ON a.business_id <> c.business_id
+  WHERE len(list_intersect(a.labels, c.labels)) > 0
+)
+SELECT business_id, CAST(rank AS INTEGER) AS rank, other_id, similarity FROM (
+  SELECT business_id, other_id, i / (na + nc - i) AS similarity,
+         row_number() OVER (PARTITION BY business_id ORDER BY i / (na + nc - i) DESC, other_id) AS rank
+  FROM p
+) WHERE rank <= 5
+"""
