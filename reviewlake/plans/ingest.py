@@ -513,3 +513,45 @@ SELECT generation, name, CASE WHEN k = 1 THEN 'landed' ELSE 'skipped' END AS sta
        CAST((SELECT count(*) FROM file_lines l WHERE l.generation = f.generation) AS BIGINT) AS lines
 FROM f
 """
+
+_LINE_CLASS = """
+SELECT generation, line_no, line, blank,
+       CASE WHEN ok THEN json_type(j) END AS t,
+       CASE WHEN ok AND json_type(j) = 'ARRAY'
+            THEN len(list_filter(json_type(j, '$[*]'), lambda x: x <> 'OBJECT')) = 0 END AS all_objects,
+       CASE WHEN ok AND json_type(j) = 'ARRAY' THEN json_array_length(j) END AS n
+FROM (
+  SELECT generation, line_no, line,
+         regexp_full_match(line, '[\\s\\pZ\\x{85}\\x{0B}]*') AS blank,
+         coalesce(json_valid(line), false) AS ok,
+         CASE WHEN coalesce(json_valid(line), false) THEN line ELSE 'null' END AS j
+  FROM file_lines
+)
+"""
+
+_LINE_KINDS = f"""
+SELECT generation, line_no, line, blank,
+       NOT blank AND NOT coalesce(t = 'OBJECT' OR (t = 'ARRAY' AND all_objects), false) AS malformed,
+       CASE WHEN t = 'OBJECT' THEN 1 WHEN t = 'ARRAY' AND all_objects THEN n ELSE 0 END AS records
+FROM ({_LINE_CLASS})
+"""
+
+INGEST_AUDIT_SQL = f"""
+WITH v AS (SELECT generation, any_value(name) AS name FROM landed_files GROUP BY 1),
+k AS (SELECT generation, count(*) AS lines_read, count(*) FILTER (WHERE blank) AS lines_blank,
+             count(*) FILTER (WHERE malformed) AS lines_malformed, sum(records) AS records
+      FROM ({_LINE_KINDS}) GROUP BY 1)
+SELECT generation, name,
+       {_KEYWORD.format(b=_BASE)} AS entity,
+       CAST(coalesce(lines_read, 0) AS BIGINT) AS lines_read, CAST(coalesce(lines_blank, 0) AS BIGINT) AS lines_blank,
+       CAST(coalesce(lines_malformed, 0) AS BIGINT) AS lines_malformed, CAST(coalesce(records, 0) AS BIGINT) AS records
+FROM v LEFT JOIN k USING (generation)
+WHERE ends_with(name, '.json')
+"""
+
+MALFORMED_LINE_QUARANTINE_SQL = f"""
+SELECT generation, line_no, v.name, line
+FROM ({_LINE_KINDS}) k LEFT JOIN (SELECT generation, any_value(name) AS name FROM landed_files GROUP BY 1) v
+  USING (generation)
+WHERE malformed
+"""
