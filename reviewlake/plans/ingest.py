@@ -515,7 +515,7 @@ FROM f
 """
 
 _LINE_CLASS = """
-SELECT generation, line_no, line, blank,
+SELECT generation, line_no, line, blank, j,
        CASE WHEN ok THEN json_type(j) END AS t,
        CASE WHEN ok AND json_type(j) = 'ARRAY'
             THEN len(list_filter(json_type(j, '$[*]'), lambda x: x <> 'OBJECT')) = 0 END AS all_objects,
@@ -555,3 +555,38 @@ FROM ({_LINE_KINDS}) k LEFT JOIN (SELECT generation, any_value(name) AS name FRO
   USING (generation)
 WHERE malformed
 """
+
+
+def _typed_json_sql(field: str, kind: str) -> str:
+    """A record field by its JSON type: string, number or integer (digits allowed)."""
+    t = f"json_type(rec, '$.{field}')"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(rec, '$.{field}') END AS {field}"
+    if kind == "number":
+        return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                f"THEN CAST(json_extract(rec, '$.{field}') AS DOUBLE) END AS {field}")
+    text = f"json_extract_string(rec, '$.{field}')"
+    return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract(rec, '$.{field}') AS BIGINT) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_full_match({text}, '[0-9]+') THEN try_cast({text} AS BIGINT) "
+            f"END AS {field}")
+
+
+_REVIEW_FIELD_KINDS = [("review_id", "string"), ("user_id", "string"), ("business_id", "string"),
+                       ("stars", "number"), ("useful", "integer"), ("funny", "integer"), ("cool", "integer"),
+                       ("text", "string"), ("date", "string")]
+
+PARSE_LANDED_REVIEWS_SQL = f"""
+WITH v AS (SELECT generation, lower({_BASE}) AS b FROM (SELECT generation, any_value(name) AS name
+           FROM landed_files GROUP BY 1)),
+rv AS (SELECT generation FROM v WHERE ends_with(b, '.json') AND {_KEYWORD.format(b='b')} = 'review'),
+k AS (SELECT * FROM ({_LINE_CLASS}) WHERE generation IN (SELECT generation FROM rv)),
+recs AS (
+  SELECT generation, line_no, 0 AS item, j AS rec FROM k WHERE t = 'OBJECT'
+  UNION ALL
+  SELECT generation, line_no, i - 1 AS item, json_extract(j, '$[' || (i - 1) || ']') AS rec
+  FROM (SELECT *, unnest(range(1, CAST(n AS BIGINT) + 1)) AS i FROM k WHERE t = 'ARRAY' AND all_objects AND n > 0)
+)
+SELECT generation, line_no, CAST(item AS INTEGER) AS item,
+       {", ".join(_typed_json_sql(f, kind) for f, kind in _REVIEW_FIELD_KINDS)}
+FROM recs
+"""
