@@ -24,6 +24,7 @@ from reviewlake.functions.routing import (
     route_by_keyword,
     route_by_name,
 )
+from reviewlake.functions.sqltext import lenient_timestamp
 from reviewlake.plans import entities as E
 from reviewlake.plans import warehouse as W
 from reviewlake.sources import landing as L
@@ -575,10 +576,12 @@ _REVIEW_FIELD_KINDS = [("review_id", "string"), ("user_id", "string"), ("busines
                        ("stars", "number"), ("useful", "integer"), ("funny", "integer"), ("cool", "integer"),
                        ("text", "string"), ("date", "string")]
 
-PARSE_LANDED_REVIEWS_SQL = f"""
+def _review_records_sql(version_filter: str) -> str:
+    """Typed review records of the object versions ``version_filter`` keeps."""
+    return f"""
 WITH v AS (SELECT generation, lower({_BASE}) AS b FROM (SELECT generation, any_value(name) AS name
            FROM landed_files GROUP BY 1)),
-rv AS (SELECT generation FROM v WHERE ends_with(b, '.json') AND {_KEYWORD.format(b='b')} = 'review'),
+rv AS (SELECT generation FROM v WHERE {version_filter}),
 k AS (SELECT * FROM ({_LINE_CLASS}) WHERE generation IN (SELECT generation FROM rv)),
 recs AS (
   SELECT generation, line_no, 0 AS item, j AS rec FROM k WHERE t = 'OBJECT'
@@ -590,3 +593,20 @@ SELECT generation, line_no, CAST(item AS INTEGER) AS item,
        {", ".join(_typed_json_sql(f, kind) for f, kind in _REVIEW_FIELD_KINDS)}
 FROM recs
 """
+
+
+PARSE_LANDED_REVIEWS_SQL = _review_records_sql(f"ends_with(b, '.json') AND {_KEYWORD.format(b='b')} = 'review'")
+
+REVIEW_INCREMENTAL_MERGE_SQL = f"""
+WITH recs AS ({_review_records_sql("ends_with(b, '.json') AND contains(b, 'review')")}),
+t AS (SELECT generation, min(time_created) AS tc FROM landed_files GROUP BY 1),
+latest AS (
+  SELECT * FROM recs JOIN t USING (generation)
+  WHERE review_id IS NOT NULL AND user_id IS NOT NULL AND business_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY tc DESC, generation DESC, line_no DESC, item DESC) = 1
+)
+SELECT review_id, user_id, business_id, stars, useful, funny, cool, text,
+       {lenient_timestamp('date')} AS date, CAST(length(text) AS INTEGER) AS text_length,
+       useful + funny + cool AS engagement, generation AS source_generation
+FROM latest
+"""
