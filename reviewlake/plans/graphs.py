@@ -121,3 +121,37 @@ RECIPROCAL_FRIENDSHIPS_SQL = f"""
 SELECT least(user_id, friend_id) AS user_a, greatest(user_id, friend_id) AS user_b, count(*) = 2 AS mutual
 FROM ({FRIEND_EDGES_SQL}) GROUP BY 1, 2
 """
+
+_UNDIRECTED_SQL = f"""
+SELECT user_id AS src, friend_id AS dst FROM ({FRIEND_EDGES_SQL})
+UNION SELECT friend_id, user_id FROM ({FRIEND_EDGES_SQL})
+"""
+
+_VERTICES_SQL = f"""
+SELECT user_id AS id FROM users WHERE user_id IS NOT NULL
+UNION SELECT friend_id FROM ({FRIEND_EDGES_SQL})
+"""
+
+FRIEND_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS ({_UNDIRECTED_SQL}),
+reach(root, id) AS (
+  SELECT id, id FROM ({_VERTICES_SQL})
+  UNION
+  SELECT r.root, e.dst FROM reach r JOIN e ON e.src = r.id
+),
+comp AS (SELECT id, min(root) AS component FROM reach GROUP BY id)
+SELECT id AS user_id, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""
+
+FRIEND_HOPS_SQL = f"""
+WITH RECURSIVE e AS ({_UNDIRECTED_SQL}),
+src AS (SELECT user_id FROM ({FRIEND_EDGES_SQL}) GROUP BY 1 ORDER BY count(*) DESC, user_id LIMIT 1),
+walk(id, hops) AS (
+  SELECT user_id, 0 FROM src
+  UNION
+  SELECT e.dst, w.hops + 1 FROM walk w JOIN e ON e.src = w.id
+  WHERE w.hops < (SELECT count(*) FROM ({_VERTICES_SQL}))
+    AND e.dst NOT IN (SELECT id FROM walk)
+)
+SELECT id AS user_id, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY id
+"""
