@@ -318,6 +318,9 @@ def refresh_folder(spark: SparkSession, events: DataFrame, lines: DataFrame, lak
     folder = L.latest_per(folder, "name", ["time_created", "generation"]).where("latest")
     folder = folder.withColumn("entity", route_by_name("file_name", prefix))
     folder = L.latest_per(folder, "entity", ["time_created", "generation", "name"], out="winner")
+    # One row per folder file, used by landing, the entity loop and the report.
+    session.ensure_checkpoint_dir(spark)
+    folder = folder.checkpoint(eager=True)
     report_dir = f"{lake.root}/reports/folder-refresh"
     land_files(spark, events.join(folder.select("generation"), "generation", "left_semi"), lines,
                lake.bronze, f"{lake.root}/reports/landing")
