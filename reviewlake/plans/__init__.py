@@ -1,0 +1 @@
+"""The lake's jobs: entities, gold tables, ingest, analytics, graphs, similarity, models."""

@@ -1,0 +1 @@
+"""File sources and sinks, the landing store and the bronze area."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving exports and landing events."""
