@@ -146,12 +146,13 @@ SELECT id AS user_id, component, count(*) OVER (PARTITION BY component) AS compo
 FRIEND_HOPS_SQL = f"""
 WITH RECURSIVE e AS ({_UNDIRECTED_SQL}),
 src AS (SELECT user_id FROM ({FRIEND_EDGES_SQL}) GROUP BY 1 ORDER BY count(*) DESC, user_id LIMIT 1),
-walk(id, hops) AS (
+walk(id, hops) USING KEY (id) AS (
   SELECT user_id, 0 FROM src
   UNION
-  SELECT e.dst, w.hops + 1 FROM walk w JOIN e ON e.src = w.id
-  WHERE w.hops < (SELECT count(*) FROM ({_VERTICES_SQL}))
-    AND e.dst NOT IN (SELECT id FROM walk)
+  SELECT e.dst, min(w.hops) + 1 FROM walk w JOIN e ON e.src = w.id
+  LEFT JOIN recurring.walk seen ON seen.id = e.dst
+  WHERE seen.id IS NULL
+  GROUP BY e.dst
 )
-SELECT id AS user_id, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY id
+SELECT id AS user_id, CAST(hops AS INTEGER) AS hops FROM walk
 """
