@@ -70,6 +70,19 @@ class PrefixHash:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self._powers[starts] ^ (ends - starts).astype(np.uint64))
 
+    def every(self, length: int) -> np.ndarray:
+        """Hashes of all stretches of one length, by where they start."""
+        n = max(0, len(self.sums) - length)
+        return mix((self.sums[length:] - self.sums[:n]) * self._powers[:n] ^ np.uint64(length))
+
+
+def window_starts(bounds: np.ndarray, length: int) -> np.ndarray:
+    """Where windows of ``length`` bytes start that lie within one row."""
+    edges = np.zeros(int(bounds[-1]) + 1, dtype=np.int32)
+    np.add.at(edges, bounds[:-1], 1)
+    np.add.at(edges, np.maximum(bounds[:-1], bounds[1:] - length + 1), -1)
+    return np.flatnonzero(np.cumsum(edges) > 0)
+
 
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and the index of each row's first word (one entry more than rows)."""
