@@ -23,15 +23,16 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 40, min_documents:
     Lines are compared by ``line_key``; keys under ``min_chars`` characters are
     never dropped.  The other lines stay in their order, joined by newlines.
 
-    Returns the id, ``n_lines`` (before dropping), ``n_dropped`` and
-    ``kept_text``, one row per input row.  A null or empty text is one empty
-    line.  Rows that repeat an id count as one document.  A null id counts as
+    Returns the documents with the text that stays, ``n_lines`` (before
+    dropping) and ``n_dropped``; input columns with these names are replaced.
+    A null or empty text is one empty line.  Rows that repeat an id count as one document.  A null id counts as
     no document, and its shared lines are dropped.
 
     Only hashes and positions of long lines are shuffled.  Lines are counted
     on the map side first, so one that every document holds is one row per task.
     """
-    texts = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    others = [c for c in documents.columns if c not in (text_col, "n_lines", "n_dropped")]
+    texts = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.struct(*others).alias("others"))
     texts = texts.withColumn("version", F.xxhash64("text"))
     lines = texts.select("id", "version", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     long_lines = lines.where(F.char_length("line") >= min_chars).withColumn("key", line_key(F.col("line")))
@@ -48,20 +49,17 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 40, min_documents:
     )
     both = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version"))
     parts = texts.join(dropped, both, "left").select(
-        "id", F.split("text", "\n").alias("lines"), F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped")
+        "others", F.split("text", "\n").alias("lines"), F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped")
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
-    return parts.select(
-        F.col("id").alias(id_col),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.size("dropped").cast("long").alias("n_dropped"),
-        F.when(F.size("dropped") == 0, F.array_join("lines", "\n"))
-        .otherwise(F.array_join(F.transform(kept, lambda p: F.col("lines")[p]), "\n")).alias("kept_text"),
-    )
+    text = F.when(F.size("dropped") == 0, F.array_join("lines", "\n")).otherwise(
+        F.array_join(F.transform(kept, lambda p: F.col("lines")[p]), "\n"))
+    return parts.select("others.*", text.alias(text_col), F.size("lines").cast("long").alias("n_lines"),
+                        F.size("dropped").cast("long").alias("n_dropped"))
 
 
 def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines every document loses, and a digest of the text that stays."""
     session.prepare(spark)
-    kept = drop_shared_lines(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+    kept = drop_shared_lines(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -54,7 +54,7 @@ def logistic(features: np.ndarray, answers: np.ndarray, penalty: float, rounds:
     return w
 
 
-def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+def learn(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
           sample_rows: int = 16000, features: int = 512, penalty: float = 1.0, seed: int = 5) -> Model:
     """Fit on about ``sample_rows`` labelled texts (label 1: toxic).
 
@@ -64,7 +64,7 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     scaled values.  Null labels and texts are left out.  Without texts of both
     classes, every score is the share of toxic ones, or 0.
     """
-    rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
+    rows = examples.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     total = rows.count()
     rows = rows.where(sampled(id_col, min(1.0, sample_rows / max(total, 1)), seed)).select(
         (F.col(label_col) == 1).alias("toxic"), F.col(text_col).alias("text")).repartition(8, "text").cache()
@@ -126,16 +126,16 @@ def score(documents: DataFrame, model: Model, text_col: str = "text") -> DataFra
     return documents.withColumn("score", judge(text_col))
 
 
-def labelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts with a toxicity label that a model may learn from."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return documents.join(sent_if_small(labels), "doc_id").where(~held_out())
+    labels = labels.where("toxic is not null").select("doc_id", "toxic")
+    return documents.select("doc_id", "text").join(sent_if_small(labels), "doc_id").where(~held_out())
 
 
 def documents_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learned from three quarters of the labelled ones."""
     session.prepare(spark)
-    model = learn(labelled_documents(spark, tables_dir))
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", held_out().alias("held_out"), "text")
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    model = learn(labelled(documents, spark.read.parquet(f"{tables_dir}/labels.parquet")))
+    documents = documents.select("doc_id", held_out().alias("held_out"), "text")
     return score(documents, model).drop("text").withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
