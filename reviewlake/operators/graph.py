@@ -10,6 +10,8 @@ executor recomputes at most a few iterations.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,36 +24,38 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Smallest vertex id of each vertex's component (min-label propagation).
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest vertex id of each vertex's component.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` and is
-    treated as undirected.  Each round every vertex takes the smallest label
-    among itself and its neighbours; the loop stops when no label changes.
+    treated as undirected.  Each round first links every vertex's larger
+    neighbours to the smallest vertex around it, then does the same for its
+    smaller neighbours.  Both steps keep components intact and turn them into
+    stars around their smallest id in about log(longest path) rounds, so a
+    long chain needs few rounds.  The loop ends when the edges stay the same.
     """
-    e = undirected(edges).checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("label")).distinct()
-    labels = labels.checkpoint(eager=True)
-    for i in range(1, max_iter + 1):
-        offers = e.join(labels, e.src == labels.id).select(F.col("dst").alias("id"), F.col("label").alias("offer"))
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        new = labels.join(best, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        new = new.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.where("changed").count()
-        if i > 1 and prev.storageLevel.useMemory:
-            prev.unpersist()
-        prev = new
-        labels = new.select("id", "label")
-        if changed == 0:
+    ends = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where("a <> b")
+    stars = ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    stars = stars.checkpoint()
+    before = None
+    while True:
+        state = stars.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if state == before or state[0] == 0:
             break
-    return labels
-
-
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-             max_iter: int = 300) -> DataFrame:
+        before = state
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        stars = smaller.unionByName(least.withColumnRenamed("m", "b")).distinct().checkpoint()
+    roots = stars.select(F.col("a").alias("id"), F.col("b").alias("root"))
+    return vertices.select("id").distinct().join(roots, "id", "left").select(
+        "id", F.coalesce("root", "id").alias("label")
+    )
+
+
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
     """PageRank with dangling mass spread evenly; ranks sum to 1.
 
     ``edges`` are directed ``src -> dst`` and unique.  Iterates until no
@@ -67,7 +71,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     ).checkpoint(eager=True)
     dangling = 1.0 / n * state.where("deg = 0").count()
     prev = None
-    for i in range(1, max_iter + 1):
+    for i in itertools.count(1):
         contrib = state.where("deg > 0").join(edges, state.id == edges.src).groupBy(
             F.col("dst").alias("id")
         ).agg(F.sum(F.col("rank") / F.col("deg")).alias("inflow"))
@@ -92,7 +96,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     return state.select("id", "rank")
 
 
-def bfs_hops(edges: DataFrame, source: str, max_iter: int = 10000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source: str) -> DataFrame:
     """Least number of edges from ``source`` to every reachable vertex.
 
     ``edges`` is undirected.  The frontier advances one hop per round and
@@ -102,7 +106,7 @@ def bfs_hops(edges: DataFrame, source: str, max_iter: int = 10000) -> DataFrame:
     spark = edges.sparkSession
     visited = spark.createDataFrame([(source, 0)], "id string, hops int")
     frontier = visited
-    for i in range(1, max_iter + 1):
+    for i in itertools.count(1):
         nxt = frontier.join(e, frontier.id == e.src).select(F.col("dst").alias("id")).distinct()
         nxt = nxt.join(visited, "id", "left_anti").select("id", F.lit(i).alias("hops"))
         nxt = nxt.checkpoint(eager=True)
