@@ -71,24 +71,31 @@ class Parts:
 
 
 def signatures(shingles: np.ndarray, parts: Parts) -> np.ndarray:
-    """One number for every part that holds a shingle, in every band of the set.
+    """Numbers of which two similar sets share one at least, for every band of the set.
 
-    Empty parts say nothing.  If so many are empty that a similar set could
-    agree with this one in empty parts alone, the shingles are dealt anew,
-    which happens to that other set as well.
+    Of ``n`` parts, a similar pair agrees in ``n - k`` or more.  A set gives
+    the number of each of its fullest parts: the ``k + 1`` with the most
+    shingles, and any others with as many as the last of these.  The parts that
+    it leaves out are too few to be all that the pair agrees in, and the pair's
+    fullest common part is on both lists.  Parts with few shingles, which
+    unlike texts often share, are left out this way.
+
+    A set with ``k`` parts or fewer that hold anything could agree with another
+    in empty parts alone; then both are dealt anew.
     """
     out = []
     for band in parts.bands(len(shingles)) if len(shingles) else ():
         k = parts.differing(band)
-        n = k + 1 + -(-k // 16)
+        n = k + 1 + k // 3
         for deal in range(DEALS):
             salt = np.uint64(band * DEALS + deal + 1)
             part = (mix(shingles + salt) % np.uint64(n)).astype(np.int64)
-            sums = np.zeros(n, dtype=np.uint64)
+            sums, held = np.zeros(n, dtype=np.uint64), np.bincount(part, minlength=n)
             np.add.at(sums, part, shingles)
-            full = np.flatnonzero(np.bincount(part, minlength=n))
+            least = np.partition(held, n - k - 1)[n - k - 1]
+            full = np.flatnonzero(held >= max(least, 1))
             out.append(mix(mix(sums[full]) + mix(full.astype(np.uint64) + (salt << np.uint64(40)))))
-            if n - len(full) < n - k:
+            if least > 0:
                 break
         else:
             out.append(mix(np.array([band], dtype=np.uint64)))
