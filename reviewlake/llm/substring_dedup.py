@@ -15,8 +15,8 @@ from reviewlake.llm.textbytes import PrefixHash, steps, window_starts
 
 #: Bytes of the anchor that every window is filed under.
 ANCHOR = 32
-#: Anchors of documents that are sent to every task; with more, the texts are shuffled instead.
-BROADCAST_ANCHORS = 8_000_000
+#: Removed spans that are sent to every task; with more, the texts are shuffled instead.
+BROADCAST_SPANS = 8_000_000
 
 
 class Levels:
@@ -121,9 +121,7 @@ def drop_repeats(documents: DataFrame, length: int = 100, id_col: str = "doc_id"
     met = F.count(F.lit(1)).over(Window.partitionBy("route"))
     repeated = anchors.withColumn("met", met).where("known or met > 1").groupBy(F.col("version").alias("of_version")).agg(
         F.collect_set("anchor").alias("anchors"))
-    repeated = stored(repeated, "anchors")
-    small = (repeated.agg(F.sum(F.size("anchors"))).first()[0] or 0) <= BROADCAST_ANCHORS
-    wanted = texts.join(F.broadcast(repeated) if small else repeated, F.col("version") == F.col("of_version")).select("id", "version", "text", "anchors")
+    wanted = texts.join(repeated, F.col("version") == F.col("of_version")).select("id", "version", "text", "anchors")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: dict[int, tuple] = {}
@@ -178,7 +176,7 @@ def drop_repeats(documents: DataFrame, length: int = 100, id_col: str = "doc_id"
 
     spans = in_order.mapInArrow(find, "version long, start long, end long")
     spans = stored(spans.groupBy(F.col("version").alias("of_version")).agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
-    small = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_ANCHORS
+    small = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_SPANS
     parts = texts.join(F.broadcast(spans) if small else spans, F.col("version") == F.col("of_version"), "left").select("id", "text", "spans.start", "spans.end")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
