@@ -175,9 +175,18 @@ def drop_repeats(documents: DataFrame, length: int = 100, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["version", "start", "end"])
 
     spans = in_order.mapInArrow(find, "version long, start long, end long")
-    spans = stored(spans.groupBy(F.col("version").alias("of_version")).agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
-    small = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_SPANS
-    parts = texts.join(F.broadcast(spans) if small else spans, F.col("version") == F.col("of_version"), "left").select("id", "text", "spans.start", "spans.end")
+    spans = spans.groupBy(F.col("version").alias("of_version")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [joined_spans(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(batch.column(1), batch.column(2))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([r[i] for r in runs], pa.list_(pa.int64())) for i in (0, 1))],
+                                             names=["of_version", "start", "end"])
+
+    spans = spans.select("of_version", "spans.start", "spans.end").mapInArrow(unite, "of_version long, start array<long>, end array<long>")
+    spans = stored(spans, "spans")
+    small = (spans.agg(F.sum(F.size("start"))).first()[0] or 0) <= BROADCAST_SPANS
+    parts = texts.join(F.broadcast(spans) if small else spans, F.col("version") == F.col("of_version"), "left").select("id", "text", "start", "end")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +195,7 @@ def drop_repeats(documents: DataFrame, length: int = 100, id_col: str = "doc_id"
                 data = text.as_py()
                 a = b = np.zeros(0, np.int64)
                 if start.is_valid:
-                    a, b = joined_spans(start.values.to_numpy(), end.values.to_numpy())
+                    a, b = start.values.to_numpy(), end.values.to_numpy()
                 size.append(len(data)), starts.append(a), ends.append(b)
                 kept.append(b"".join(data[i:j] for i, j in zip([0, *b.tolist()], [*a.tolist(), len(data)])))
             yield pa.RecordBatch.from_arrays(
