@@ -86,6 +86,14 @@ def _order_leaves(path: str, dtype: DataType, prefix: str) -> list[str]:
     return out
 
 
+def _from_leaves(dtype: DataType, prefix: str) -> str:
+    """SQL that reads a value back from the leaves of a sort key named ``_best``."""
+    if not isinstance(dtype, StructType):
+        return f"_best.{prefix}_v"
+    fields = ", ".join(f"'{f.name}', {_from_leaves(f.dataType, f'{prefix}_{i}')}" for i, f in enumerate(dtype.fields))
+    return f"CASE WHEN NOT _best.{prefix}_n THEN named_struct({fields}) END"
+
+
 def nulls_last_key_sql(df: DataFrame, cols: Iterable[str]) -> str:
     """SQL for a struct whose ascending order is the columns' order, NULLs last.
 
@@ -99,25 +107,21 @@ def nulls_last_key_sql(df: DataFrame, cols: Iterable[str]) -> str:
     return "named_struct(" + ", ".join(leaves) + ")"
 
 
-def nulls_last_key(df: DataFrame, cols: Iterable[str]) -> Column:
-    """A struct column whose ascending order is the columns' order, NULLs last."""
-    return F.expr(nulls_last_key_sql(df, cols))
-
-
 def dedup_by_key(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Keep one row per key: the first by the other columns in name order.
 
     The other columns are compared ascending, NULLs last, so the survivor is
-    the same whatever the partitioning or input order.
+    the same whatever the partitioning or input order.  Its values are read
+    back from what was compared, so the shuffle carries each of them once.
     """
     keys = list(keys)
     others = sorted(c for c in df.columns if c not in keys)
     if not others:
         return df.dropDuplicates(keys)
-    payload = "named_struct(" + ", ".join(f"'{c}', {_quote(c)}" for c in others) + ")"
-    best = f"min(named_struct('k', {nulls_last_key_sql(df, others)}, 'p', {payload})) AS _best"
-    out = df.groupBy(*keys).agg(F.expr(best))
-    return out.selectExpr(*[_quote(k) for k in keys], "_best.p.*").select(*df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out = df.groupBy(*keys).agg(F.expr(f"min({nulls_last_key_sql(df, others)}) AS _best"))
+    values = [f"{_from_leaves(types[c], f'k{i}')} AS {_quote(c)}" for i, c in enumerate(others)]
+    return out.selectExpr(*[_quote(k) for k in keys], *values).select(*df.columns)
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:

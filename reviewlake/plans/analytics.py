@@ -13,6 +13,8 @@ the rows:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -186,7 +188,7 @@ def tip_business_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Pattern of one day's opening hours, e.g. 8:0-22:30.
-HOURS_PATTERN = r"^(\d{1,2}):(\d{1,2})-(\d{1,2}):(\d{1,2})$"
+HOURS_PATTERN = r"^(0|[1-9]\d?):(0|[1-9]\d?)-(0|[1-9]\d?):(0|[1-9]\d?)$"
 
 
 def _day_minutes(v: Column) -> tuple[Column, Column, Column]:
@@ -639,12 +641,16 @@ def top_checkin_businesses_by_state(spark: SparkSession, tables_dir: str, k: int
 # ---------------------------------------------------------- approximations
 
 
-def approx_distinct_reviewers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per business: exact review count and a HyperLogLog++ reviewer estimate."""
+def approx_distinct_reviewers(spark: SparkSession, tables_dir: str, log2_registers: int = 14) -> DataFrame:
+    """Per business: exact review count and an estimate of its distinct reviewers.
+
+    The sketch holds the users themselves while they are few, so small counts
+    are near exact and small businesses send little through the shuffle.
+    """
     r = _reviews(spark, tables_dir).where(F.col("business_id").isNotNull())
     g = r.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.approx_count_distinct("user_id", rsd).alias("est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_registers)).alias("est"),
     )
     return g.select("business_id", "reviews", F.least("est", "reviews").cast("bigint").alias("distinct_reviewers"))
 
@@ -668,14 +674,15 @@ def approx_length_quantiles_by_state(spark: SparkSession, tables_dir: str, accur
 def approx_checkin_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Businesses drawing at least ``share`` of all check-ins.
 
-    Counts are combined map-side, so each task holds one counter per
-    business it sees and only those counters are shuffled; the reported
-    counts are exact, which meets any error bound.
+    One scan feeds a sketch that tracks a fixed number of businesses, enough
+    for errors far below half of ``share``, so memory does not grow with the
+    number of businesses.
     """
-    c = _checkins(spark, tables_dir)
-    per = c.groupBy("business_id").agg(F.count(F.lit(1)).alias("checkins_estimate"))
-    n = c.agg(F.count(F.lit(1))).first()[0]
-    return per.where(F.col("checkins_estimate") >= F.lit(share * n))
+    k = math.ceil(1 / share) + 1
+    top = F.expr(f"approx_top_k(business_id, {k}, {100 * k})").alias("top")
+    found = _checkins(spark, tables_dir).agg(F.count(F.lit(1)).alias("n"), top).select("n", F.explode("top").alias("t"))
+    return found.where(F.col("t.count") >= share * F.col("n")).select(
+        F.col("t.item").alias("business_id"), F.col("t.count").alias("checkins_estimate"))
 
 
 # ------------------------------------------------------- reference SQL

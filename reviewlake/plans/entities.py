@@ -304,7 +304,7 @@ def clean_tips(raw: DataFrame) -> DataFrame:
 
 def type_checkins(raw: DataFrame) -> DataFrame:
     """Typed long-form check-ins by year; no row is removed."""
-    df = conform_raw(raw, CHECKIN)
+    df = conform_raw(raw, CHECKIN, must_have=["business_id", "timestamp"])
     ts = parse_timestamp_format("timestamp")
     return df.select("business_id", ts.alias("timestamp"), year_of(ts).alias("year_partition"))
 

@@ -292,10 +292,26 @@ def entity_records(lines: DataFrame, entity: str) -> DataFrame:
     return L.typed_fields(recs, entity_spec.raw_fields, keep=[])
 
 
+def require_fields(recs: DataFrame, entity: str) -> None:
+    """Raise if a field that the entity cannot do without is in none of the records."""
+    rec = F.col("rec")
+    needed = {c: L.has_field(rec, c) for c in E.ENTITIES[entity].required or ["business_id"]}
+    if entity == "checkin":
+        needed["timestamp"] = L.has_field(rec, "timestamp") | L.has_field(rec, "date")
+    found = recs.agg(*(F.coalesce(F.bool_or(c), F.lit(False)).alias(name) for name, c in needed.items())).first()
+    missing = [name for name in needed if not found[name]]
+    if missing:
+        raise E.MissingColumnError(f"{entity} file lacks required fields {missing}")
+
+
 def refresh_from_file(spark: SparkSession, lines: DataFrame, generation: int, entity: str,
                       lake: W.Lake) -> int:
-    """Replace one entity's silver and gold with one object's records."""
+    """Replace one entity's silver and gold with one object's records.
+
+    A file in which a required field never occurs fails before any write.
+    """
     own = lines.where(F.col("generation") == F.lit(generation))
+    require_fields(L.records(own), entity)
     gold = W.refresh_entity(entity_records(own, entity), entity, lake)
     return gold.count()
 
@@ -329,7 +345,7 @@ def refresh_folder(spark: SparkSession, events: DataFrame, lines: DataFrame, lak
         for r in folder.where(F.col("entity").isNotNull() & F.col("winner"))
         .select("entity", "generation").collect()
     ]
-    with ThreadPoolExecutor(max_workers=max(1, len(winners))) as pool:
+    with W.static_overwrite(spark), ThreadPoolExecutor(max_workers=max(1, len(winners))) as pool:
         futures = {e: pool.submit(refresh_from_file, spark, lines, g, e, lake) for e, g in winners}
         gold_rows = {e: f.result() for e, f in futures.items()}
     counts = spark.createDataFrame(
@@ -393,15 +409,13 @@ def refresh_arrival(spark: SparkSession, event: dict, lines: DataFrame, lake: W.
     return spark.createDataFrame([(event["generation"], name, entity, rows)], ARRIVAL_REPORT_SCHEMA)
 
 
-def default_arrival(events: DataFrame) -> DataFrame:
-    """The newest landing event whose name routes to an entity."""
-    rel = F.lower(F.substring("name", len(LANDING_PREFIX) + 1, 1 << 30))
-    routed = events.where(F.col("name").startswith(LANDING_PREFIX) & route_by_keyword(rel).isNotNull())
-    return routed.orderBy(F.col("time_created").desc(), F.col("generation").desc()).limit(1)
+def default_arrival(events: DataFrame, name: str = "json_file/export_business.json") -> DataFrame:
+    """The latest version of the business export."""
+    return events.where(F.col("name") == name).orderBy(F.col("time_created").desc(), F.col("generation").desc()).limit(1)
 
 
 def file_arrival_refresh(spark: SparkSession, tables_dir: str, generation: int | None = None) -> DataFrame:
-    """Rebuild the entity of one arrived landing file (default: the newest)."""
+    """Rebuild the entity of one arrived landing file (default: the latest business export)."""
     session.prepare(spark)
     events = _events(spark, tables_dir)
     chosen = default_arrival(events) if generation is None else events.where(F.col("generation") == generation)

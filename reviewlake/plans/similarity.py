@@ -166,12 +166,13 @@ def nearby_pairs(points: DataFrame, radius_km: float) -> DataFrame:
     km_per_degree = math.pi * EARTH_RADIUS_KM / 180.0
     cell = radius_km / km_per_degree * 1.0001
     lat_c = F.floor(F.col("lat") / cell).cast("bigint")
-    lon_c = F.floor(F.col("lon") / cell).cast("bigint")
+    columns = int(360.0 / cell)  # whole cells around the globe, so the first and the last touch
+    lon_c = F.pmod(F.floor((F.col("lon") + 180.0) * columns / 360.0), F.lit(columns)).cast("bigint")
     base = points.select("id", "lat", "lon", F.explode("labels").alias("label"),
                          lat_c.alias("cy"), lon_c.alias("cx"))
     reach = F.least(F.lit(90.0), F.abs(F.col("lat")) + F.lit(2 * cell))
     cos_min = F.cos(F.radians(reach))
-    max_cells = int(math.ceil(360.0 / cell))
+    max_cells = columns // 2 + 1
     n_lon = F.when(cos_min <= F.lit(1e-9), F.lit(max_cells)).otherwise(
         F.least(F.lit(max_cells), F.ceil(F.lit(1.0001) / cos_min).cast("bigint"))
     )
@@ -179,7 +180,8 @@ def nearby_pairs(points: DataFrame, radius_km: float) -> DataFrame:
         F.col("id").alias("a"), F.col("lat").alias("alat"), F.col("lon").alias("alon"), "label",
         F.explode(F.sequence(F.col("cy") - 1, F.col("cy") + 1)).alias("cy"),
         F.col("cx"), n_lon.alias("n"),
-    ).select("*", F.explode(F.sequence(F.col("cx") - F.col("n"), F.col("cx") + F.col("n"))).alias("px")).drop("cx", "n")
+    ).select("*", F.explode(F.array_distinct(F.transform(
+        F.sequence(F.col("cx") - F.col("n"), F.col("cx") + F.col("n")), lambda x: F.pmod(x, F.lit(columns))))).alias("px")).drop("cx", "n")
     build = base.select(F.col("id").alias("b"), F.col("lat").alias("blat"), F.col("lon").alias("blon"),
                         "label", "cy", F.col("cx").alias("px"))
     pairs = probe.join(build, ["label", "cy", "px"]).where(F.col("a") != F.col("b"))

@@ -13,9 +13,11 @@ leaving the previous rows in place.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 import re
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,6 +187,25 @@ def clustered(df: DataFrame, cols: list[str], tiebreak: str | None = None) -> Da
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
+@contextmanager
+def static_overwrite(spark: SparkSession) -> Iterator[None]:
+    """Overwrite whole tables inside this block, whatever the session's mode.
+
+    Jobs that load several tables at once enter it around all of them; the
+    loads then find the mode set and leave it alone.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    if before.lower() == "static":
+        yield
+        return
+    spark.conf.set(key, "static")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def truncate_load(df: DataFrame, table_name: str) -> None:
     """Replace all rows of an existing table; fail if it does not exist.
 
@@ -194,13 +215,8 @@ def truncate_load(df: DataFrame, table_name: str) -> None:
     """
     spark = df.sparkSession
     target_cols = spark.table(table_name).columns
-    conf_key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(conf_key, "static")
-    spark.conf.set(conf_key, "static")
-    try:
+    with static_overwrite(spark):
         df.select(*target_cols).write.insertInto(table_name, overwrite=True)
-    finally:
-        spark.conf.set(conf_key, before)
 
 
 def gold_reader(spark: SparkSession, table_name: str, gold: GoldTable) -> DataFrame:
@@ -242,6 +258,8 @@ def read_range(spark: SparkSession, database: str, entity: str, start: str | dat
 def _year(v: str | datetime, exclusive: bool = False) -> int:
     if isinstance(v, str):
         v = datetime.fromisoformat(v.replace("Z", "+00:00"))
+    if v.tzinfo is not None:
+        v = v.astimezone(timezone.utc)
     if exclusive and (v.month, v.day, v.hour, v.minute, v.second, v.microsecond) == (1, 1, 0, 0, 0, 0):
         return v.year - 1
     return v.year

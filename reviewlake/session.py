@@ -25,6 +25,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job depends on and return the session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.legacy.timeParserPolicy", "CORRECTED")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last of equal keys counts
     return spark
 
 

@@ -52,11 +52,12 @@ def partitioned_parquet_sink(df: DataFrame, path: str, by: str | list[str]) -> N
 
     A NULL or empty partition value lands in the default partition, which is
     kept.  The overwrite is static whatever the session default, so stale
-    partitions never survive.
+    partitions never survive.  Rows of one partition value are brought
+    together first, a large one over several tasks, so there are few files.
     """
     by = [by] if isinstance(by, str) else list(by)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *by).write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*by)
         .parquet(path)
