@@ -436,6 +436,15 @@ def checkin_flatten(spark: SparkSession, tables_dir: str, fraction: float = 0.05
     return checkin_flatten_job(raw, dst, fraction, seed).rows
 
 
+def checkin_flatten_counts(spark: SparkSession, tables_dir: str, fraction: float = 0.05, seed: int = 0) -> DataFrame:
+    """The packed check-in lines that one flatten run read, sampled and kept."""
+    session.prepare(spark)
+    dst = session.new_work_dir(spark, "checkin-flat")
+    run = checkin_flatten_job(table(spark, tables_dir, "checkins"), dst, fraction, seed)
+    return spark.createDataFrame([(run.lines_read, run.lines_sampled, run.lines_kept)],
+                                 "lines_read bigint, lines_sampled bigint, lines_kept bigint")
+
+
 # -------------------------------------------- cleaned inputs for analytics
 
 

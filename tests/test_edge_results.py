@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,7 +87,8 @@ def test_dedup_carries_values_once_and_keeps_structs(spark):
     df = spark.sql("SELECT * FROM VALUES (1, 'b', named_struct('x', 1, 'y', null)), (1, 'a', null), (2, null, named_struct('x', null, 'y', 's')) t(k, text, s)")
     assert sorted(map(tuple, dedup_by_key(df, ["k"]).collect())) == [(1, "b", (1, None)), (2, None, (None, "s"))]
     plan = dedup_by_key(df, ["k"])._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.split("min(")[1].split(")")[0].count("text") == 1
+    compared = next(line for line in plan.splitlines() if "min(" in line).split("min(")[1]
+    assert len(re.findall(r"(?<!isnull\()text#", compared)) == 1
 
 
 def test_few_files_for_each_partition(spark, tmp_path):
@@ -100,3 +103,9 @@ def test_top_k_sketch_reports_frequent_businesses(spark):
     rows = [{"business_id": "hot" if i % 2 else f"b{i}", "timestamp": "2020-01-01 00:00:00"} for i in range(400)]
     d = write_tables({"checkin_events": rows})
     assert [tuple(r) for r in A.approx_checkin_heavy_hitters(spark, d).collect()] == [("hot", 200)]
+
+
+def test_flatten_run_counts_its_lines(spark):
+    rows = [{"business_id": b, "date": d} for b, d in (("a", "2020-01-01 00:00:00"), ("b", " , "), ("c", None), ("", "x"), (None, "x"))]
+    counts = E.checkin_flatten_counts(spark, write_tables({"checkins": rows}), fraction=1.0).first()
+    assert tuple(counts) == (5, 4, 2)
