@@ -10,8 +10,9 @@ paths and counts), never data.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake import session
@@ -310,12 +311,22 @@ def refresh_from_file(spark: SparkSession, lines: DataFrame, generation: int, en
 
     A file in which a required field never occurs fails before any write.
     """
-    own = lines.where(F.col("generation") == F.lit(generation))
+    return refresh_from_lines(lines.where(F.col("generation") == F.lit(generation)), entity, lake)
+
+
+def refresh_from_lines(own: DataFrame, entity: str, lake: W.Lake) -> int:
+    """Replace one entity's silver and gold with the records of one file's lines."""
     require_fields(L.records(own), entity)
     gold = W.refresh_entity(entity_records(own, entity), entity, lake)
     return gold.count()
 
 
+def refresh_from_bronze(spark: SparkSession, name: str, entity: str, lake: W.Lake) -> int:
+    """Replace one entity's silver and gold with one stored file, reading only its partition."""
+    stored = L.read_bronze(spark, lake.bronze).where(F.col("source_name") == name)
+    return refresh_from_lines(stored, entity, lake)
+
+
 FOLDER_REPORT_SCHEMA = "name string, generation bigint, entity string, status string, gold_rows bigint"
 
 
@@ -326,8 +337,10 @@ def refresh_folder(spark: SparkSession, events: DataFrame, lines: DataFrame, lak
     The folder holds each top-level JSON name at its latest version.  Names
     route by exact name; per entity the latest file wins and rebuilds silver
     and gold, the others are superseded, and unrecognised names are skipped.
-    Entities without a file keep their gold.  The (at most five) entity
-    rebuilds are independent and are submitted as concurrent Spark jobs.
+    Entities without a file keep their gold.  Silver is built from the file
+    as bronze holds it, so new content under a landed name changes neither.
+    The (at most five) entity rebuilds are independent and are submitted as
+    concurrent Spark jobs.
     """
     versions = L.object_versions(events)
     folder = L.select_input_files(versions, exclude=exclude)
@@ -341,12 +354,12 @@ def refresh_folder(spark: SparkSession, events: DataFrame, lines: DataFrame, lak
     land_files(spark, events.join(folder.select("generation"), "generation", "left_semi"), lines,
                lake.bronze, f"{lake.root}/reports/landing")
     winners = [
-        (r["entity"], r["generation"])
+        (r["entity"], r["name"])
         for r in folder.where(F.col("entity").isNotNull() & F.col("winner"))
-        .select("entity", "generation").collect()
+        .select("entity", "name").collect()
     ]
     with W.static_overwrite(spark), ThreadPoolExecutor(max_workers=max(1, len(winners))) as pool:
-        futures = {e: pool.submit(refresh_from_file, spark, lines, g, e, lake) for e, g in winners}
+        futures = {e: pool.submit(refresh_from_bronze, spark, name, e, lake) for e, name in winners}
         gold_rows = {e: f.result() for e, f in futures.items()}
     counts = spark.createDataFrame(
         [(e, n) for e, n in gold_rows.items()], "entity string, rows bigint"
@@ -377,6 +390,95 @@ def folder_refresh(spark: SparkSession, tables_dir: str, prefix: str = "export_"
                           prefix, exclude)
 
 
+REBUILD_SCHEMA = "entity string, name string, generation bigint, status string, gold_rows bigint"
+
+
+def rebuild_from_bronze(spark: SparkSession, events: DataFrame, lake: W.Lake, prefix: str = "export_") -> DataFrame:
+    """Rebuild every entity that has a file in bronze, from its newest stored file.
+
+    The landing events only tell when the stored versions were created.  An
+    entity whose file never holds a required field fails and keeps its gold;
+    the others go on.
+    """
+    landed = L.landed_versions(spark, lake.bronze)
+    created = L.object_versions(events).select("generation", "time_created")
+    files = L.select_input_files(landed.join(created, "generation")).withColumn("entity", route_by_name("file_name", prefix))
+    newest = files.where(F.col("entity").isNotNull()).groupBy("entity").agg(
+        F.max(F.struct("time_created", "generation", "name")).alias("file"))
+    report = []
+    for entity, file in newest.collect():  # an entity each
+        try:
+            status, rows = "loaded", refresh_from_bronze(spark, file.name, entity, lake)
+        except E.MissingColumnError:
+            status, rows = "failed", spark.table(lake.gold_table(entity)).count()
+        report.append((entity, file.name, file.generation, status, rows))
+    return spark.createDataFrame(report, REBUILD_SCHEMA)
+
+
+def lake_rebuild_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land all files in bronze, then rebuild silver and gold from what is stored there."""
+    session.prepare(spark)
+    lake = W.new_lake(spark, "bronze-rebuild")
+    events = _events(spark, tables_dir)
+    land_files(spark, events, _lines(spark, tables_dir), lake.bronze, f"{lake.root}/reports/landing")
+    return rebuild_from_bronze(spark, events, lake)
+
+
+# ------------------------------------------------------------ schema drift
+
+
+def field_kind(value: Column) -> Column:
+    """The kind of one JSON value; NULL for a JSON null."""
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(F.is_variant_null(value), F.lit(None))
+        .when(kind == "BIGINT", "bigint")
+        .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), "double")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("OBJECT"), "struct")
+        .when(kind.startswith("ARRAY"), "array")
+        .otherwise("string")
+    )
+
+
+def inferred_fields(recs: DataFrame) -> DataFrame:
+    """Each file's field paths with the type that fits all values, and how many records fill them.
+
+    Objects are entered one level at a time, so there are as many passes as
+    the deepest record has levels.
+    """
+    level = recs.select("generation", F.lit(None).cast("string").alias("parent"), F.col("rec").alias("value"))
+    levels = []
+    while not levels or not level.isEmpty():
+        fields = level.select("generation", "parent", F.explode(F.col("value").cast("map<string,variant>")).alias("name", "value"))
+        fields = fields.select("generation", F.concat_ws(".", "parent", "name").alias("path"), "value", field_kind(F.col("value")).alias("kind"))
+        levels.append(fields.where("kind is not null").groupBy("generation", "path").agg(
+            F.when(F.min("kind") == F.max("kind"), F.min("kind"))
+            .when(F.bool_and(F.col("kind").isin("bigint", "double")), "double")
+            .otherwise("string").alias("type"),
+            F.count(F.lit(1)).alias("filled"),
+        ))
+        level = fields.where("kind = 'struct'").select("generation", F.col("path").alias("parent"), "value")
+    return reduce(DataFrame.unionByName, levels)
+
+
+def schema_drift(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """The inferred fields of every export file, compared with the entity's file before it."""
+    files = L.object_versions(events).where(F.col("name").endswith(".json")).select(
+        "generation", "time_created", route_by_keyword(F.lower(base_name("name"))).alias("entity"))
+    files = files.where(F.col("entity").isNotNull())
+    fields = inferred_fields(L.records(lines.join(files, "generation", "left_semi"))).join(files, "generation")
+    before = F.lag("type").over(Window.partitionBy("entity", "path").orderBy("time_created", "generation"))
+    change = F.when(before.isNull(), "new").when(before == F.col("type"), "same").otherwise("retyped")
+    return fields.select("generation", "path", "entity", "type", "filled", change.alias("change"))
+
+
+def landed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of each landed export that are new or changed their type since earlier files."""
+    session.prepare(spark)
+    return schema_drift(_events(spark, tables_dir), _lines(spark, tables_dir))
+
+
 class UnroutableFileError(ValueError):
     """A landed file name matches no entity."""
 

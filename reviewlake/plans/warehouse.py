@@ -354,6 +354,19 @@ def reviews_by_period(spark: SparkSession, tables_dir: str, start: str = "2019-0
     return read_range(spark, lake.database, "review", start, end)
 
 
+def gold_review_range_by_business(spark: SparkSession, tables_dir: str, start: str = "2019-01-01 00:00:00",
+                                  end: str = "2020-01-01 00:00:00", business_id: str | None = None) -> DataFrame:
+    """Gold reviews of one business dated in [start, end); by default the most reviewed one of that time."""
+    session.prepare(spark)
+    lake = new_lake(spark, "gold-business-range")
+    refresh_entity(E.table(spark, tables_dir, "reviews"), "review", lake)
+    rows = read_range(spark, lake.database, "review", start, end)
+    if business_id is None:
+        most = rows.groupBy("business_id").count().orderBy(F.desc("count"), "business_id").first()
+        business_id = most.business_id if most else None
+    return rows.where(F.col("business_id") == F.lit(business_id))
+
+
 # ------------------------------------------------------- reference SQL
 # Gold rows as the gold reader returns them, over the raw export tables.
 

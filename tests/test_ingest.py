@@ -4,6 +4,8 @@ import datetime as dt
 import json
 
 from reviewlake.plans import ingest as I
+from reviewlake.plans import warehouse as W
+from reviewlake.sources import landing as L
 from tests.builders import write_tables
 
 UTC = dt.timezone.utc
@@ -130,3 +132,63 @@ def test_folder_refresh_reports_and_loads_latest(spark):
         "json_file/photos.json": (3, None, "skipped", 0),
         "json_file/export_business.json": (4, "business", "loaded", 1),
     }
+
+
+def test_second_refresh_keeps_bronze_and_gold_in_agreement(spark, tmp_path):
+    """New content under a landed name changes neither the stored file nor gold."""
+    d = write_tables({
+        "landed_files": [event(1, "json_file/export_review.json", 1), event(2, "json_file/export_review.json", 2)],
+        "file_lines": [dict(generation=1, line_no=1, line=review_line("r1", 1, "old")),
+                       dict(generation=2, line_no=1, line=review_line("r2", 2, "new"))],
+    })
+    events, lines = (spark.read.parquet(f"{d}/{t}.parquet") for t in ("landed_files", "file_lines"))
+    lake = W.new_lake(spark, "twice-refreshed")
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    for seen in (events.where("generation = 1"), events):
+        I.refresh_folder(spark, seen, lines, lake)
+        assert [r.text for r in spark.table(lake.gold_table("review")).collect()] == ["old"]
+        assert [r.generation for r in L.read_bronze(spark, lake.bronze).collect()] == [1]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode
+
+
+def test_rebuild_reads_stored_versions_and_goes_on_past_a_bad_file(spark):
+    d = write_tables({
+        "landed_files": [event(1, "json_file/export_review.json", 1), event(2, "json_file/export_review.json", 5),
+                         event(3, "json_file/export_tip.json", 2), event(4, "json_file/photos.json", 2)],
+        "file_lines": [dict(generation=1, line_no=1, line=review_line("r1", 1, "a")),
+                       dict(generation=2, line_no=1, line=review_line("r2", 2, "b")),
+                       dict(generation=2, line_no=2, line=review_line("r3", 2, "c")),
+                       dict(generation=3, line_no=1, line='{"user_id": "u"}')],
+    })
+    got = {tuple(r) for r in I.lake_rebuild_from_bronze(spark, d).collect()}
+    assert got == {("review", "json_file/export_review.json", 1, "loaded", 1),
+                   ("tip", "json_file/export_tip.json", 3, "failed", 0)}
+
+
+def test_schema_drift_compares_with_the_closest_earlier_file(spark):
+    """Made-up tips whose fields change their type, vanish and come back."""
+    rows = [(1, '{"a": 1, "b": {"c": true, "d": null}, "e": [1]}'), (1, '{"a": 2.5, "b": {"c": false}}'),
+            (2, '{"a": "x"}'), (3, '{"a": 7, "b": {"c": true}}'), (3, "not json"), (4, '{"z": 1}')]
+    d = write_tables({
+        "landed_files": [event(1, "json_file/tip_1.json", 1), event(2, "json_file/tip_2.json", 2),
+                         event(3, "json_file/tip_3.json", 3), event(4, "json_file/photos.json", 4)],
+        "file_lines": [dict(generation=g, line_no=i, line=line) for i, (g, line) in enumerate(rows)],
+    })
+    got = {(r.generation, r.path, r.type, r.filled, r.change) for r in I.landed_schema_drift(spark, d).collect()}
+    assert got == {
+        (1, "a", "double", 2, "new"), (1, "b", "struct", 2, "new"), (1, "b.c", "boolean", 2, "new"), (1, "e", "array", 1, "new"),
+        (2, "a", "string", 1, "retyped"),
+        (3, "a", "bigint", 1, "retyped"), (3, "b", "struct", 1, "same"), (3, "b.c", "boolean", 1, "same"),
+    }
+
+
+def test_reviews_of_one_business_in_a_range(spark):
+    """Made-up reviews: two businesses tie, and ids differ by case."""
+    rows = [("r1", "b", "2019-05-01 00:00:00"), ("r2", "B", "2019-06-01 00:00:00"), ("r3", "b", "2020-01-01 00:00:00"), ("r4", "B", None)]
+    d = write_tables({"reviews": [dict(review_id=r, user_id="u", business_id=b, stars=1.0, useful=0, funny=0, cool=0, text="t", date=t)
+                                  for r, b, t in rows]})
+    ids = lambda **k: sorted(r.review_id for r in W.gold_review_range_by_business(spark, d, **k).collect())
+    assert ids() == ["r2"]
+    assert ids(business_id="b") == ["r1"]
+    assert ids(business_id="b", end="2020-01-01T02:00:00+01:00") == ["r1", "r3"]
+    assert ids(business_id="none") == []
