@@ -137,7 +137,7 @@ STATE_VISITOR_FLOWS_SQL = f"""
 WITH r AS (
   SELECT r.user_id, r.stars, b.state_partition AS state FROM ({E.CLEAN_REVIEWS_SQL}) r JOIN ({E.CLEAN_BUSINESSES_SQL}) b USING (business_id)
 ), home AS (
-  SELECT user_id, state AS home_state FROM r GROUP BY ALL
+  SELECT user_id, state AS home_state FROM r GROUP BY user_id, state
   QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, state) = 1
 )
 SELECT home_state, state AS visited_state, count(DISTINCT user_id) AS users, count(*) AS reviews, avg(stars) AS stars_avg
