@@ -121,7 +121,8 @@ def drop_repeats(documents: DataFrame, length: int = 100, id_col: str = "doc_id"
     met = F.count(F.lit(1)).over(Window.partitionBy("route"))
     repeated = anchors.withColumn("met", met).where("known or met > 1").groupBy(F.col("version").alias("of_version")).agg(
         F.collect_set("anchor").alias("anchors"))
-    wanted = texts.join(repeated, F.col("version") == F.col("of_version")).select("id", "version", "text", "anchors")
+    # Equal rows have one version and share its spans, so a second one must not meet the first.
+    wanted = texts.join(repeated, F.col("version") == F.col("of_version")).select("id", "version", "text", "anchors").dropDuplicates(["version"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: dict[int, tuple] = {}

@@ -68,6 +68,14 @@ def test_repeated_strings_stay_where_they_first_occur(documents):
     assert by_id(substring_dedup.drop_repeats(documents), "kept") == expected
 
 
+def test_equal_rows_keep_their_text(spark):
+    """The passages are made up for this test."""
+    rows = [(1, PASSAGE), (1, PASSAGE), (2, f"{PASSAGE} and more"), (3, "x" * 40), (3, "x" * 40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in substring_dedup.drop_repeats(table).collect())
+    assert kept == [(1, PASSAGE), (1, PASSAGE), (2, " and more"), (3, "x" * 40), (3, "x" * 40)]
+
+
 def test_shingle_join_finds_every_link(documents):
     sets = {}
     for i, t in enumerate(texts()):
