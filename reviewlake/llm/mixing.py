@@ -43,20 +43,23 @@ def shard_quotas(targets: DataFrame, block_words: int, shards: int) -> DataFrame
     A source's next block has the quotient ``target / (2 * blocks so far + 1)``
     (Sainte-Lague), and the highest one always comes next.  The first blocks of
     every length of that sequence are the apportionment for that length, so
-    each shard gets the next equal run of it.  All but the last few blocks of
-    a run follow from the quotient that its end has at least; only the blocks
-    around it are ranked.
+    each shard gets the next equal run of it.  A run's end leaves every source
+    with its quotient to a common divisor, rounded.  Rounding moves the sum over
+    all sources by at most half a block each, which bounds the divisor from both
+    sides; only the blocks between the bounds are ranked, about two per source.
     """
-    total = F.sum("target").over(Window.partitionBy())
-    runs = targets.withColumn("total", total).withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards))))
-    seats = F.floor(F.floor(F.col("total") / block_words) * F.col("shard") / shards)
-    exact = F.when(F.col("total") > 0, F.col("target") / F.col("total") * seats).otherwise(F.lit(0.0))
-    runs = runs.withColumn("seats", seats).withColumn("sure", F.greatest(F.floor(exact) - 1, F.lit(0)))
-    left = F.col("seats") - F.sum("sure").over(Window.partitionBy("shard"))
-    runs = runs.withColumn("left", left).withColumn("more", F.sequence(F.lit(0), F.least("left", F.lit(8)).cast("int")))
-    ranked = runs.withColumn("more", F.explode("more")).withColumn("rank", F.row_number().over(
-        Window.partitionBy("shard").orderBy(F.desc(F.col("target") / (2 * (F.col("sure") + F.col("more")) + 1)), "source", "more")))
-    won = F.count_if((F.col("rank") <= F.col("left")) & (F.col("target") > 0))
+    everything = Window.partitionBy()
+    runs = targets.withColumn("total", F.sum("target").over(everything)).withColumn("half", F.count(F.lit(1)).over(everything) / 2)
+    runs = runs.withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards))))
+    runs = runs.withColumn("seats", F.floor(F.floor(F.col("total") / block_words) * F.col("shard") / shards))
+    share = F.when(F.col("total") > 0, F.col("target") / F.col("total")).otherwise(F.lit(0.0))
+    rounded = lambda seats: F.floor(share * F.greatest(seats, F.lit(0)) + 0.5)
+    runs = runs.withColumn("sure", rounded(F.col("seats") - F.col("half"))).withColumn("most", rounded(F.col("seats") + F.col("half")))
+    runs = runs.withColumn("left", F.col("seats") - F.sum("sure").over(Window.partitionBy("shard")))
+    ranked = runs.withColumn("block", F.explode(F.sequence("sure", "most"))).withColumn("open", F.col("block") < F.col("most"))
+    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("shard").orderBy(
+        F.desc("open"), F.desc(F.col("target") / (2 * F.col("block") + 1)), "source", "block")))
+    won = F.count_if(F.col("open") & (F.col("rank") <= F.col("left")))
     blocks = ranked.groupBy("source", "shard").agg((F.first("sure") + won).alias("upto"))
     before = F.lag("upto", 1, 0).over(Window.partitionBy("source").orderBy("shard"))
     return blocks.select("source", "shard", (F.col("upto") - before).alias("blocks"))

@@ -124,6 +124,16 @@ def test_mix_comes_near_targets_and_repeats_itself(documents):
     assert all(abs(taken[s] - target[s]) <= 16 for s in target)
 
 
+def test_blocks_go_to_the_highest_quotients(spark):
+    for targets in ({"large": 64000.0} | {f"s{i:03}": 38.5 for i in range(100)}, {"a": 640.0, "b": 200.0, "c": 0.0, "d": 71.0}, {"a": 0.0}):
+        table = spark.createDataFrame(list(targets.items()), "source string, target double")
+        got = {(r.source, r.shard): r.blocks for r in mixing.shard_quotas(table, 64, 4).collect()}
+        seats = int(sum(targets.values()) // 64)
+        order = sorted((-t / (2 * k + 1), s) for s, t in targets.items() if t for k in range(seats))
+        won = [Counter(s for _, s in order[seats * i // 4 : seats * (i + 1) // 4]) for i in range(4)]
+        assert got == {(s, i + 1): won[i][s] for s in targets for i in range(4)}
+
+
 def test_packed_pieces_hold_the_tokenizer_ids(documents):
     folder = os.environ["TOKENIZER_DIR"]
     coder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
