@@ -37,7 +37,7 @@ class Suffixes:
     def __init__(self, items: np.ndarray):
         n, key, self.ranks = len(items), items, []
         while True:
-            self.order = np.argsort(key, kind="stable")
+            self.order = np.argsort(key)
             ordered = key[self.order]
             first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
             rank = np.empty(n, dtype=np.int64)
@@ -73,8 +73,10 @@ class WaveletMatrix:
     def __init__(self, values: np.ndarray):
         self.size, self.zeros = len(values), []
         for bit in reversed(range(max(1, len(values).bit_length()))):
-            low = (values >> bit) & 1 == 0
-            self.zeros.append((bit, np.append(0, np.cumsum(low))))
+            low = values & (1 << bit) == 0
+            zeros = np.zeros(len(values) + 1, dtype=values.dtype)
+            np.cumsum(low, out=zeros[1:])
+            self.zeros.append((bit, zeros))
             values = np.concatenate([values[low], values[~low]])
 
     def successor(self, low: np.ndarray, high: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -105,7 +107,7 @@ def candidates(text: Suffixes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         block = np.arange(0, n - size + 1, size)
         block = block[count[rank[block]] > 1]
         if matrix is None and len(block):
-            matrix = WaveletMatrix(text.order)
+            matrix = WaveletMatrix(text.order.astype(rank.dtype))
         at = block
         while len(block):
             low = rank[block].astype(np.int64)
