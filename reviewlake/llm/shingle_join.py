@@ -3,6 +3,10 @@
 The Jaccard join is exact.  Its candidates come from partition signatures:
 two similar sets differ in at most ``k`` shingles, so if the shingles are dealt
 to more than ``k`` parts by their hash, one part at least is the same in both.
+
+A passage that many texts quote gives such candidates too.  Sketches of the
+whole sets tell most of them apart before candidates are put into clusters, so
+that texts which are not similar do not join clusters into ever larger ones.
 """
 
 from __future__ import annotations
@@ -21,6 +25,10 @@ from reviewlake.operators.graph import connected_components
 
 #: Documents, and shingles of all its documents, that one block of a comparison holds on average.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 2_000_000
+#: Counters in a sketch of a set.
+SKETCH = 256
+#: Sets that share a signature and are told apart by their sketches in one task; more are candidates of each other at once.
+GROUP_SETS = 4096
 #: Times that the shingles of a sparse set are dealt anew before it gets the signature of last resort.
 DEALS = 8
 
@@ -107,6 +115,32 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64)) if len(shingles) else 0
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles fall to each of ``SKETCH`` counters, up to 255."""
+    counts = np.bincount((mix(shingles) % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def possible(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """For each set another one that it may be similar to, or itself, such that all that may be similar hang together.
+
+    Two sets differ in at least as many shingles as their sketches do in sum.
+    A set that was reached is not compared with others that were, so a group of
+    near copies takes few comparisons.
+    """
+    reached_from, left, queue = np.arange(len(sizes)), np.arange(len(sizes)), []
+    while len(left):
+        if not queue:
+            queue, left = [left[0]], left[1:]
+        at = queue.pop()
+        differing = np.abs(sketches[left] - sketches[at]).sum(axis=1, dtype=np.int64)
+        close = (100 + percent) * differing <= (100 - percent) * (sizes[left] + sizes[at])
+        reached_from[left[close]] = at
+        queue.extend(left[close])
+        left = left[~close]
+    return reached_from
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which pairs of sets are similar, from products of the matrix of sets and shared shingles."""
     sizes = np.array([len(s) for s in sets])
@@ -135,8 +169,8 @@ def join_by_shingles(documents: DataFrame, words: int = 5, percent: int = 80,
     words has none and links with nothing.
 
     Equal sets are one member with a number of copies, so a text that a third
-    of all documents repeat is compared once.  The others that share a
-    signature form clusters.  A large cluster is dealt to blocks, and each pair
+    of all documents repeat is compared once.  The others form clusters if they
+    share a signature and their sketches allow them to be similar.  A large cluster is dealt to blocks, and each pair
     of blocks is compared in a task of its own, which returns links along a
     tree and counts, never pairs.
     """
@@ -147,22 +181,41 @@ def join_by_shingles(documents: DataFrame, words: int = 5, percent: int = 80,
         parts, seen = Parts(percent), set()
         for batch in batches:
             for row, bounds, data in steps(batch.column(1)):
-                sizes, members, marks = [], [], []
+                sizes, members, marks, sketches = [], [], [], []
                 for shingles in shingle_sets(data, bounds, words):
                     member = set_id(shingles)
                     marks.append(np.zeros(0, np.uint64) if member in seen else signatures(shingles, parts))
+                    sketches.append(None if member in seen else sketch(shingles))
                     seen.add(member)
                     sizes.append(len(shingles)), members.append(member)
                 ends = np.cumsum([0, *map(len, marks)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(sizes)), pa.array(sizes, pa.int64()), pa.array(members, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(marks).view(np.int64)))],
-                    names=["id", "n_shingles", "member", "signatures"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(marks).view(np.int64))),
+                     pa.array(sketches, pa.binary())], names=["id", "n_shingles", "member", "signatures", "sketch"])
 
-    described = stored(texts.mapInArrow(describe, f"id {kind}, n_shingles long, member long, signatures array<long>"), "shingles")
+    described = stored(texts.mapInArrow(
+        describe, f"id {kind}, n_shingles long, member long, signatures array<long>, sketch binary"), "shingles")
     marks = described.select("member", F.explode("signatures").alias("signature"))
-    hub = F.min("member").over(Window.partitionBy("signature"))
-    candidates = stored(marks.select(F.col("member").alias("src"), hub.alias("dst")).where("src <> dst").distinct(), "candidates")
+    # Similar sets share many signatures; those with the same least and greatest member make one group.
+    sharing = Window.partitionBy("signature")
+    groups = marks.select(F.min("member").over(sharing).alias("least"), F.max("member").over(sharing).alias("greatest"), "member")
+    groups = stored(groups.where("least <> greatest").distinct(), "groups")
+    sizes = groups.groupBy("least", "greatest").agg((F.count(F.lit(1)) > GROUP_SETS).alias("large"))
+    groups = groups.join(sizes, ["least", "greatest"])
+    sketches = described.where("sketch is not null").select("member", "n_shingles", "sketch").dropDuplicates(["member"])
+
+    def tell_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, 2):
+            _, _, member, size, counters = group.columns
+            counters = np.frombuffer(b"".join(counters.to_pylist()), np.uint8).reshape(len(group), SKETCH).astype(np.int16)
+            yield pa.RecordBatch.from_arrays(
+                [member, member.take(pa.array(possible(size.to_numpy(), counters, percent)))], names=["src", "dst"])
+
+    near = groups.where("not large").join(sketches, "member").select("least", "greatest", "member", "n_shingles", "sketch")
+    near = near.repartition("least", "greatest").sortWithinPartitions("least", "greatest").mapInArrow(tell_apart, "src long, dst long")
+    whole = groups.where("large").select(F.col("member").alias("src"), F.col("least").alias("dst"))
+    candidates = stored(near.unionByName(whole).where("src <> dst").distinct(), "candidates")
     ends = candidates.select(F.explode(F.array("src", "dst")).alias("id"))
     clusters = connected_components(ends, candidates).select(F.col("id").alias("member"), F.col("label").alias("cluster"))
     members = described.where("n_shingles > 0 and id is not null").groupBy("member").agg(
