@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from reviewlake import session
 
@@ -24,17 +24,28 @@ LOOK_AHEAD = 1000
 END_MARK, END_MARK_ID = "<|endoftext|>", 50256
 
 
-@lru_cache(maxsize=2)
-def encoding(vocabulary: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a vocabulary file: a base64 token and its id on each line."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: END_MARK_ID})
+def tokenizer_files(folder: str) -> tuple[bytes, str]:
+    """The vocabulary file (a base64 token and its id on each line) and the tokenizer file, to be sent to tasks."""
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as ranks, open(os.path.join(folder, "byte_bpe_50k.json")) as whole:
+        return ranks.read(), whole.read()
 
 
-def token_ids(text: str | None, coder: tiktoken.Encoding) -> np.ndarray:
-    """Ids of one text followed by id 0; a null text is empty."""
-    ids = coder.encode_to_numpy(text or "", allowed_special={END_MARK})
-    return np.append(ids, np.uint32(0)).astype("<u4", copy=False)
+class Coder:
+    """Token ids of texts, made once in each task from the tokenizer's files."""
+
+    def __init__(self, vocabulary: bytes, tokenizer: str):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        self.quick = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: END_MARK_ID})
+        self.tokenizer = tokenizer
+
+    def ids(self, text: str | None) -> np.ndarray:
+        """Ids of one text followed by id 0; a null text is empty."""
+        try:
+            ids = self.quick.encode_to_numpy(text or "", allowed_special={END_MARK})
+        except ValueError:
+            # The quick encoder gives up on about a million blanks in a row; the same vocabulary's tokenizer does not.
+            ids = np.array(Tokenizer.from_str(self.tokenizer).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        return np.append(ids, np.uint32(0)).astype("<u4", copy=False)
 
 
 def tokenise(documents: DataFrame, tokenizer_dir: str, length: int = 2048,
@@ -46,15 +57,14 @@ def tokenise(documents: DataFrame, tokenizer_dir: str, length: int = 2048,
     ``length`` and ``ids`` (little-endian unsigned 32-bit numbers).  A null or
     empty text is the closing id 0 alone.
     """
-    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as file:
-        vocabulary = documents.sparkSession.sparkContext.broadcast(file.read())
+    files = documents.sparkSession.sparkContext.broadcast(tokenizer_files(tokenizer_dir))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoding(vocabulary.value)
+        coder = Coder(*files.value)
         for batch in batches:
             rows, number, start, count, data = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = token_ids(text.as_py(), coder)
+                ids = coder.ids(text.as_py())
                 cuts = [0, *range((len(ids) - 1) % length + 1, len(ids) + 1, length)]
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(row), number.append(i), start.append(a), count.append(b - a)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake import session
-from reviewlake.llm.packing import encoding, token_ids
+from reviewlake.llm.packing import Coder, tokenizer_files
 from reviewlake.llm.textbytes import mix
 
 ROUNDS = 6
@@ -64,11 +64,10 @@ def sequences(documents: DataFrame, tokenizer_dir: str, key: int, length: int, s
     most = held.agg(F.max("p"), F.max("bytes"), F.sum("bytes")).first()
     partitions, per_partition = (most[0] or 0) + 1, -(-(most[1] or 0) // length) + 1
     size, shards = partitions * per_partition, max(1, (most[2] or 0) // shard_bytes)
-    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as file:
-        vocabulary = documents.sparkSession.sparkContext.broadcast(file.read())
+    files = documents.sparkSession.sparkContext.broadcast(tokenizer_files(tokenizer_dir))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, partition, done = encoding(vocabulary.value), TaskContext.get().partitionId(), 0
+        coder, partition, done = Coder(*files.value), TaskContext.get().partitionId(), 0
         rest = np.zeros(0, dtype="<u2")
 
         def rows(ids: np.ndarray) -> pa.RecordBatch:
@@ -84,7 +83,7 @@ def sequences(documents: DataFrame, tokenizer_dir: str, key: int, length: int, s
 
         for batch in batches:
             for start in range(0, len(batch), 500):
-                ids = [token_ids(text.as_py(), coder).astype("<u2") for text in batch.column(0)[start : start + 500]]
+                ids = [coder.ids(text.as_py()).astype("<u2") for text in batch.column(0)[start : start + 500]]
                 stream = np.concatenate([rest, *ids])
                 whole = len(stream) // length * length
                 rest = stream[whole:]

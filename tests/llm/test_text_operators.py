@@ -148,13 +148,21 @@ def test_packed_pieces_hold_the_tokenizer_ids(documents):
         assert [a for a, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))] and sum(n for _, n in places) <= 256
 
 
+def test_a_million_blanks_in_a_row(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "a" + " " * 2_000_000 + "b"
+    rows = packing.tokenise(spark.createDataFrame([(1, text)], "doc_id long, text string"), folder).sort("piece").collect()
+    ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in rows])
+    assert ids.tolist() == Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_shards_hold_every_id_and_resume(spark, documents, tmp_path):
     folder, path = os.environ["TOKENIZER_DIR"], str(tmp_path / "shards")
     training_order.write_shards(documents, path, folder, length=64, shard_bytes=4096)
     rows = sorted(training_order.read_shards(spark, path, length=64).collect())
     assert [r.slot for r in rows] == list(range(len(rows))) and len({r.shard for r in rows}) > 1
-    coder = packing.encoding(open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb").read())
-    expected = Counter(x for t in texts() for x in packing.token_ids(t, coder).tolist() if x)
+    coder = packing.Coder(*packing.tokenizer_files(folder))
+    expected = Counter(x for t in texts() for x in coder.ids(t).tolist() if x)
     assert Counter(x for r in rows for x in np.frombuffer(r.ids, "<u2").tolist() if x) == expected
     assert sorted(training_order.read_shards(spark, path, length=64, from_slot=20).collect()) == rows[20:]
 
