@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake import session
+from reviewlake.llm.tables import stored
 
 #: The weights of the sources in code point order, over and over.
 WEIGHTS = (5, 2, 1)
+#: Blocks that even a small corpus is dealt in, so that small sources get some.
+LEAST_BLOCKS = 10_000
 WORD = r"[^\x20\x09-\x0D]++"
 
 
@@ -80,6 +83,9 @@ def mix_sources(documents: DataFrame, size: Column, weights: tuple[int, ...] = W
     empty document has size 0 and gives nothing.  A null source is a source of
     its own, last in order.  Rows that repeat an id are separate documents.
 
+    Blocks have ``block_words`` words, or fewer in a small corpus, which has
+    ``LEAST_BLOCKS`` blocks if it has as many words.
+
     A hot source is summed in ``slices`` ranges of its seeded order, never in
     one task.
     """
@@ -92,12 +98,14 @@ def mix_sources(documents: DataFrame, size: Column, weights: tuple[int, ...] = W
     place = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights)
     weighted = sources.withColumn("weight", F.array(*map(F.lit, weights))[place])
     targets = source_targets(weighted, max_repeats).checkpoint()
+    words = targets.agg(F.sum("source_size")).first()[0] or 0
+    block_words = max(1, min(block_words, words // LEAST_BLOCKS))
     quotas = shard_quotas(targets, block_words, shards).groupBy("source").agg(F.sum("blocks").alias("blocks"))
     quotas = quotas.withColumnRenamed("source", "q_source")
-    plan = targets.join(quotas, F.col("source").eqNullSafe(F.col("q_source"))).select(
+    plan = stored(targets.join(quotas, F.col("source").eqNullSafe(F.col("q_source"))).select(
         F.col("source").alias("p_source"), "source_size", "target",
         F.least(F.col("blocks") * block_words, F.col("source_size") * max_repeats).alias("quota"),
-    )
+    ), "mix-plan")
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = counted.select(F.col("source").alias("s_source"), F.col("slice").alias("s_slice"),
                             F.coalesce(F.sum("slice_size").over(before), F.lit(0)).alias("slice_start"))

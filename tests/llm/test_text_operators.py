@@ -124,6 +124,12 @@ def test_mix_comes_near_targets_and_repeats_itself(documents):
     assert all(abs(taken[s] - target[s]) <= 16 for s in target)
 
 
+def test_a_tiny_corpus_is_mixed_too(spark):
+    two = spark.createDataFrame([(1, "a", "x y z"), (2, "b", "v w")], "doc_id long, source string, text string")
+    rows = {r.doc_id: (r.target, r.taken) for r in mixing.mix_sources(two, mixing.word_count()).collect()}
+    assert all(taken > 0 and abs(target - taken) <= 1 for target, taken in rows.values())
+
+
 def test_blocks_go_to_the_highest_quotients(spark):
     for targets in ({"large": 64000.0} | {f"s{i:03}": 38.5 for i in range(100)}, {"a": 640.0, "b": 200.0, "c": 0.0, "d": 71.0}, {"a": 0.0}):
         table = spark.createDataFrame(list(targets.items()), "source string, target double")
