@@ -24,7 +24,7 @@ from reviewlake.llm.textbytes import LOWER, PrefixHash, mix, steps, word_spans
 from reviewlake.operators.graph import connected_components
 
 #: Documents, and shingles of all its documents, that one block of a comparison holds on average.
-BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 2_000_000
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 400_000
 #: Counters in a sketch of a set.
 SKETCH = 256
 #: Sets that share a signature and are told apart by their sketches in one task; more are candidates of each other at once.
