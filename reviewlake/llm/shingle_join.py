@@ -25,7 +25,7 @@ from reviewlake.operators.graph import connected_components
 
 #: Documents, and shingles of all its documents, that one block of a comparison holds on average.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 400_000
-#: Counters in a sketch of a set.
+#: Counters in a sketch of a set at least; sets of more than a thousand shingles have one for every two to four.
 SKETCH = 256
 #: Sets that share a signature and are told apart by their sketches in one task; more are candidates of each other at once.
 GROUP_SETS = 4096
@@ -116,8 +116,9 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """How many shingles fall to each of ``SKETCH`` counters, up to 255."""
-    counts = np.bincount((mix(shingles) % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH)
+    """How many shingles fall to each of a number of counters, a power of two, up to 255."""
+    counters = max(SKETCH, 1 << (len(shingles) // 4).bit_length())
+    counts = np.bincount((mix(shingles) % np.uint64(counters)).astype(np.int64), minlength=counters)
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
@@ -208,7 +209,9 @@ def join_by_shingles(documents: DataFrame, words: int = 5, percent: int = 80,
     def tell_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, 2):
             _, _, member, size, counters = group.columns
-            counters = np.frombuffer(b"".join(counters.to_pylist()), np.uint8).reshape(len(group), SKETCH).astype(np.int16)
+            counters = [np.frombuffer(c.as_buffer(), np.uint8) for c in counters]
+            fewest = min(map(len, counters))  # longer sketches are added up to this length
+            counters = np.stack([c.reshape(-1, fewest).sum(axis=0, dtype=np.int32) for c in counters])
             yield pa.RecordBatch.from_arrays(
                 [member, member.take(pa.array(possible(size.to_numpy(), counters, percent)))], names=["src", "dst"])
 
