@@ -19,9 +19,9 @@ from reviewlake import session
 from reviewlake.functions import jsonlines as J
 from reviewlake.functions.columns import engagement, parse_timestamp, text_length
 from reviewlake.functions.routing import (
-    KEYWORD_ORDER,
     LANDING_PREFIX,
     base_name,
+    landed_entity,
     route_by_keyword,
     route_by_name,
 )
@@ -29,7 +29,7 @@ from reviewlake.functions.sqltext import lenient_timestamp
 from reviewlake.plans import entities as E
 from reviewlake.plans import warehouse as W
 from reviewlake.sources import landing as L
-from reviewlake.sources.files import read_dataset, table
+from reviewlake.sources.files import json_scan, read_dataset, table
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,6 +267,22 @@ def review_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select(*MERGED_COLUMNS)
 
 
+def business_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses of the newest landed export, read as a JSON file with an inferred schema.
+
+    The file's lines are stored as they landed.  Spark's JSON reader finds the
+    fields, nested ones included, and widens their types over all records;
+    they are then cleaned like any export, and ``attributes`` and ``hours`` stay
+    structs.  This shows what a file holds that no fixed schema foresaw, at the
+    price of one more pass over it.
+    """
+    session.prepare(spark)
+    newest = default_arrival(_events(spark, tables_dir)).select("generation")
+    path = session.new_work_dir(spark, "json-export")
+    _lines(spark, tables_dir).join(F.broadcast(newest), "generation", "left_semi").select("line").write.text(path)
+    return E.clean_businesses(json_scan(spark, path))
+
+
 # ---------------------------------------------------- entity refresh jobs
 
 
@@ -340,7 +356,8 @@ def refresh_folder(spark: SparkSession, events: DataFrame, lines: DataFrame, lak
     Entities without a file keep their gold.  Silver is built from the file
     as bronze holds it, so new content under a landed name changes neither.
     The (at most five) entity rebuilds are independent and are submitted as
-    concurrent Spark jobs.
+    concurrent Spark jobs.  A file that never holds a required field is
+    reported as failed; its entity keeps its gold and the others go on.
     """
     versions = L.object_versions(events)
     folder = L.select_input_files(versions, exclude=exclude)
@@ -358,18 +375,21 @@ def refresh_folder(spark: SparkSession, events: DataFrame, lines: DataFrame, lak
         for r in folder.where(F.col("entity").isNotNull() & F.col("winner"))
         .select("entity", "name").collect()
     ]
+    def refreshed(name: str, entity: str) -> tuple[str, str, int]:
+        try:
+            return entity, "loaded", refresh_from_bronze(spark, name, entity, lake)
+        except E.MissingColumnError:
+            return entity, "failed", spark.table(lake.gold_table(entity)).count()
+
     with W.static_overwrite(spark), ThreadPoolExecutor(max_workers=max(1, len(winners))) as pool:
-        futures = {e: pool.submit(refresh_from_bronze, spark, name, e, lake) for e, name in winners}
-        gold_rows = {e: f.result() for e, f in futures.items()}
-    counts = spark.createDataFrame(
-        [(e, n) for e, n in gold_rows.items()], "entity string, rows bigint"
-    )
+        outcomes = [f.result() for f in [pool.submit(refreshed, name, e) for e, name in winners]]
+    counts = spark.createDataFrame(outcomes, "entity string, outcome string, rows bigint")
     report = folder.join(counts, "entity", "left").select(
         "name",
         "generation",
         "entity",
         F.when(F.col("entity").isNull(), F.lit("skipped"))
-        .when(F.col("winner"), F.lit("loaded"))
+        .when(F.col("winner"), F.col("outcome"))
         .otherwise(F.lit("superseded"))
         .alias("status"),
         F.when(F.col("winner") & F.col("entity").isNotNull(), F.coalesce("rows", F.lit(0)))
@@ -486,17 +506,8 @@ class UnroutableFileError(ValueError):
 ARRIVAL_REPORT_SCHEMA = "generation bigint, name string, entity string, gold_rows bigint"
 
 
-def keyword_entity(name: str) -> str | None:
-    """Entity of a landing name by keyword, on the part after the landing folder."""
-    rel = name[len(LANDING_PREFIX):].lower() if name.startswith(LANDING_PREFIX) else name.lower()
-    for k in KEYWORD_ORDER:
-        if k in rel:
-            return k
-    return None
-
-
 def refresh_arrival(spark: SparkSession, event: dict, lines: DataFrame, lake: W.Lake) -> DataFrame:
-    """Rebuild one entity's silver and gold from one arrived file.
+    """Rebuild one entity's silver and gold from one arrived file, given by its generation, name and entity.
 
     A name outside the landing folder does nothing; a name that matches no
     entity is an error.
@@ -504,7 +515,7 @@ def refresh_arrival(spark: SparkSession, event: dict, lines: DataFrame, lake: W.
     name = event["name"]
     if not name.startswith(LANDING_PREFIX):
         return spark.createDataFrame([], ARRIVAL_REPORT_SCHEMA)
-    entity = keyword_entity(name)
+    entity = event["entity"]
     if entity is None:
         raise UnroutableFileError(f"no entity for {name!r}")
     rows = refresh_from_file(spark, lines, event["generation"], entity, lake)
@@ -521,7 +532,7 @@ def file_arrival_refresh(spark: SparkSession, tables_dir: str, generation: int |
     session.prepare(spark)
     events = _events(spark, tables_dir)
     chosen = default_arrival(events) if generation is None else events.where(F.col("generation") == generation)
-    row = chosen.select("generation", "name").first()
+    row = chosen.select("generation", "name", landed_entity("name").alias("entity")).first()
     if row is None:
         return spark.createDataFrame([], ARRIVAL_REPORT_SCHEMA)
     lake = W.new_lake(spark, "arrival")
@@ -634,7 +645,7 @@ SELECT generation, name, CASE WHEN k = 1 THEN 'landed' ELSE 'skipped' END AS sta
 FROM f
 """
 
-_LINE_CLASS = """
+LINE_CLASS_SQL = """
 SELECT generation, line_no, line, blank, j,
        CASE WHEN ok THEN json_type(j) END AS t,
        CASE WHEN ok AND json_type(j) = 'ARRAY'
@@ -653,7 +664,7 @@ _LINE_KINDS = f"""
 SELECT generation, line_no, line, blank,
        NOT blank AND NOT coalesce(t = 'OBJECT' OR (t = 'ARRAY' AND all_objects), false) AS malformed,
        CASE WHEN t = 'OBJECT' THEN 1 WHEN t = 'ARRAY' AND all_objects THEN n ELSE 0 END AS records
-FROM ({_LINE_CLASS})
+FROM ({LINE_CLASS_SQL})
 """
 
 INGEST_AUDIT_SQL = f"""
@@ -677,7 +688,7 @@ WHERE malformed
 """
 
 
-def _typed_json_sql(field: str, kind: str) -> str:
+def typed_json_sql(field: str, kind: str) -> str:
     """A record field by its JSON type: string, number or integer (digits allowed)."""
     t = f"json_type(rec, '$.{field}')"
     if kind == "string":
@@ -701,7 +712,7 @@ def _review_records_sql(version_filter: str) -> str:
 WITH v AS (SELECT generation, lower({_BASE}) AS b FROM (SELECT generation, any_value(name) AS name
            FROM landed_files GROUP BY 1)),
 rv AS (SELECT generation FROM v WHERE {version_filter}),
-k AS (SELECT * FROM ({_LINE_CLASS}) WHERE generation IN (SELECT generation FROM rv)),
+k AS (SELECT * FROM ({LINE_CLASS_SQL}) WHERE generation IN (SELECT generation FROM rv)),
 recs AS (
   SELECT generation, line_no, 0 AS item, j AS rec FROM k WHERE t = 'OBJECT'
   UNION ALL
@@ -709,7 +720,7 @@ recs AS (
   FROM (SELECT *, unnest(range(1, CAST(n AS BIGINT) + 1)) AS i FROM k WHERE t = 'ARRAY' AND all_objects AND n > 0)
 )
 SELECT generation, line_no, CAST(item AS INTEGER) AS item,
-       {", ".join(_typed_json_sql(f, kind) for f, kind in _REVIEW_FIELD_KINDS)}
+       {", ".join(typed_json_sql(f, kind) for f, kind in _REVIEW_FIELD_KINDS)}
 FROM recs
 """
 

@@ -30,6 +30,8 @@ SCHEMAS = {
                    ("hours", pa.struct([(f, STR) for f in HOURS_FIELDS]))],
     "landed_files": [("generation", I64), ("bucket", STR), ("name", STR), ("size", I64), ("content_type", STR),
                      ("time_created", pa.timestamp("us", tz="UTC")), ("updated", pa.timestamp("us", tz="UTC"))],
+    "partner_listings": [("listing_id", I64), ("name", STR), ("address", STR), ("city", STR), ("state", STR),
+                         ("postal_code", STR), ("latitude", F64), ("longitude", F64)],
     "file_lines": [("generation", I64), ("line_no", I64), ("line", STR)],
 }
 

@@ -10,6 +10,7 @@ import duckdb
 
 RAW_TABLES = [
     "businesses", "reviews", "users", "tips", "checkins", "checkin_events", "landed_files", "file_lines",
+    "partner_listings",
 ]
 
 

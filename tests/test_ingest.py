@@ -6,6 +6,7 @@ import json
 from reviewlake.plans import ingest as I
 from reviewlake.plans import warehouse as W
 from reviewlake.sources import landing as L
+from reviewlake.streaming import streams as S
 from tests.builders import write_tables
 
 UTC = dt.timezone.utc
@@ -134,6 +135,42 @@ def test_folder_refresh_reports_and_loads_latest(spark):
     }
 
 
+def test_folder_refresh_goes_on_past_a_bad_file(spark):
+    d = write_tables({
+        "landed_files": [event(1, "json_file/export_review.json", 1), event(2, "json_file/export_tip.json", 2)],
+        "file_lines": [dict(generation=1, line_no=1, line=review_line("r1", 1, "a")),
+                       dict(generation=2, line_no=1, line='{"user_id": "u"}')],
+    })
+    assert {r.entity: (r.status, r.gold_rows) for r in I.folder_refresh(spark, d).collect()} == {"review": ("loaded", 1), "tip": ("failed", 0)}
+
+
+def test_an_arrival_that_fails_leaves_the_file_before_in_gold(spark):
+    d = write_tables({
+        "landed_files": [event(1, "json_file/review_1.json", 1), event(2, "json_file/review_2.json", 2),
+                         event(3, "json_file/review_3.json", 3), event(4, "json_file/tip.json", 4), event(5, "other/tip.json", 5)],
+        "file_lines": [dict(generation=1, line_no=1, line=review_line("r1", 1, "a")),
+                       dict(generation=2, line_no=1, line=review_line("r2", 1, "b")),
+                       dict(generation=3, line_no=1, line='{"text": "no ids"}'), dict(generation=4, line_no=1, line="{}")],
+    })
+    lake = W.new_lake(spark, "arrivals")
+    S.arrival_stream_job(spark, f"{d}/landed_files.parquet", spark.read.parquet(f"{d}/file_lines.parquet"), lake, f"{lake.root}/_checkpoint")
+    assert {r.generation: r.status for r in S.arrival_report(spark, lake).collect()} == {1: "replaced", 2: "loaded", 3: "failed", 4: "failed"}
+    assert [r.review_id for r in spark.table(lake.gold_table("review")).collect()] == ["r2"]
+    assert {r.handled for r in S.handled_counts(spark, lake).collect()} == {1}
+
+
+def test_json_scan_infers_nested_fields(spark):
+    record = dict(business_id="b1", name="N", address="A", city="C", state="PA", is_open=1, stars=4, attributes={"WiFi": "free"}, hours={"Monday": "9:0-17:0"})
+    d = write_tables({
+        "landed_files": [event(1, "json_file/export_business.json", 1), event(2, "json_file/export_business.json", 2)],
+        "file_lines": [dict(generation=2, line_no=1, line=json.dumps(record)), dict(generation=2, line_no=2, line="{broken"),
+                       dict(generation=2, line_no=3, line=json.dumps([record | dict(business_id="b2", stars="4.5", attributes=None)])),
+                       dict(generation=1, line_no=1, line=json.dumps(record | dict(business_id="old")))],
+    })
+    got = {r.business_id: (r.stars, r.is_open, r.attributes and r.attributes.WiFi, r.hours.Monday) for r in I.business_json_scan(spark, d).collect()}
+    assert got == {"b1": (4.0, True, "free", "9:0-17:0"), "b2": (4.5, True, None, "9:0-17:0")}
+
+
 def test_second_refresh_keeps_bronze_and_gold_in_agreement(spark, tmp_path):
     """New content under a landed name changes neither the stored file nor gold."""
     d = write_tables({
