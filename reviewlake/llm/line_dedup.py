@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import session
+from reviewlake.llm.tables import sent_if_small, stored
 
 BLANKS = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -28,8 +29,10 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 40, min_documents:
     A null or empty text is one empty line.  Rows that repeat an id count as one document.  A null id counts as
     no document, and its shared lines are dropped.
 
-    Only hashes and positions of long lines are shuffled.  Lines are counted
-    on the map side first, so one that every document holds is one row per task.
+    Only hashes of long lines are shuffled to count them, and on the map side
+    first.  The shared ones are then sent to the documents, so a line that
+    every document holds burdens no single task; only if they are too many for
+    that do the lines meet by hash.
     """
     others = [c for c in documents.columns if c not in (text_col, "n_lines", "n_dropped")]
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.struct(*others).alias("others"))
@@ -40,7 +43,7 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 40, min_documents:
         "id", "version", "position", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")
     )
     shared = long_lines.groupBy("h1", "h2").agg(F.count_distinct("id").alias("n"), F.max("id").alias("keeper"))
-    shared = shared.where(F.col("n") >= min_documents).drop("n")
+    shared = sent_if_small(stored(shared.where(F.col("n") >= min_documents).drop("n"), "shared-lines"))
     dropped = (
         long_lines.join(shared, ["h1", "h2"])
         .where(~F.col("id").eqNullSafe(F.col("keeper")))

@@ -12,6 +12,8 @@ from reviewlake.llm.tables import stored
 WEIGHTS = (5, 2, 1)
 #: Blocks that even a small corpus is dealt in, so that small sources get some.
 LEAST_BLOCKS = 10_000
+#: Sources whose part of the plan is sent to every task; with more, documents meet it by source.
+PLAN_ROWS = 20_000
 WORD = r"[^\x20\x09-\x0D]++"
 
 
@@ -74,12 +76,13 @@ def mix_sources(documents: DataFrame, size: Column, weights: tuple[int, ...] = W
     """Choose how many words of every document a mix of the sources takes.
 
     Each source's documents stand in a seeded order, and its words form equal
-    blocks in that order.  The source gives as many blocks as its quotas add up
-    to, from the front; past its last word it starts again.  So a document is
-    taken as often as the passes over it, and only the document at the end of
-    the quota is taken in part.
+    blocks in that order.  One shard after the other takes as many blocks as its
+    quota says; past the source's last word it starts again.  So a document is
+    taken as often as the passes over it, and only a document at the end of a
+    quota is split between shards or taken in part.
 
-    Returns the id, ``size``, ``source_size``, ``target`` and ``taken``.  An
+    Returns the id, ``size``, ``source_size``, ``target``, ``taken`` and
+    ``shards`` (the shards that take words of the document, and how many).  An
     empty document has size 0 and gives nothing.  A null source is a source of
     its own, last in order.  Rows that repeat an id are separate documents.
 
@@ -100,12 +103,11 @@ def mix_sources(documents: DataFrame, size: Column, weights: tuple[int, ...] = W
     targets = source_targets(weighted, max_repeats).checkpoint()
     words = targets.agg(F.sum("source_size")).first()[0] or 0
     block_words = max(1, min(block_words, words // LEAST_BLOCKS))
-    quotas = shard_quotas(targets, block_words, shards).groupBy("source").agg(F.sum("blocks").alias("blocks"))
-    quotas = quotas.withColumnRenamed("source", "q_source")
+    quotas = shard_quotas(targets, block_words, shards).withColumn("upto", F.sum("blocks").over(Window.partitionBy("source").orderBy("shard")))
+    quotas = quotas.groupBy(F.col("source").alias("q_source")).agg(F.sort_array(F.collect_list(F.struct("shard", "upto"))).alias("ends"))
+    words_upto = F.transform("ends", lambda e: F.least(e.upto * block_words, F.col("source_size") * max_repeats))
     plan = stored(targets.join(quotas, F.col("source").eqNullSafe(F.col("q_source"))).select(
-        F.col("source").alias("p_source"), "source_size", "target",
-        F.least(F.col("blocks") * block_words, F.col("source_size") * max_repeats).alias("quota"),
-    ), "mix-plan")
+        F.col("source").alias("p_source"), "source_size", "target", words_upto.alias("ends")), "mix-plan")
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = counted.select(F.col("source").alias("s_source"), F.col("slice").alias("s_slice"),
                             F.coalesce(F.sum("slice_size").over(before), F.lit(0)).alias("slice_start"))
@@ -113,15 +115,19 @@ def mix_sources(documents: DataFrame, size: Column, weights: tuple[int, ...] = W
     placed = (
         rows.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(starts, F.col("source").eqNullSafe(F.col("s_source")) & (F.col("slice") == F.col("s_slice")))
-        .join(plan, F.col("source").eqNullSafe(F.col("p_source")))
-    )
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("quota") / F.col("source_size"))).otherwise(F.lit(0))
-    rest = F.col("quota") - passes * F.col("source_size")
-    part = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("slice_start") - F.col("ahead")))
-    return placed.select(
-        F.col("id").alias(id_col), "size", "source_size", "target",
-        (passes * F.col("size") + part).cast("long").alias("taken"),
+        .join(F.broadcast(plan) if plan.count() <= PLAN_ROWS else plan, F.col("source").eqNullSafe(F.col("p_source")))
     )
+    place = F.col("slice_start") + F.col("ahead")
+
+    def words_for(end: Column, shard: Column) -> Column:
+        start = F.when(shard > 0, F.col("ends")[F.greatest(shard - 1, F.lit(0))]).otherwise(0)
+        at = [place + i * F.col("source_size") for i in range(max_repeats)]
+        words = sum(F.greatest(F.lit(0), F.least(a + F.col("size"), end) - F.greatest(a, start)) for a in at)
+        return F.struct((shard + 1).alias("shard"), words.cast("long").alias("words"))
+
+    dealt = placed.withColumn("shards", F.filter(F.transform("ends", words_for), lambda s: s.words > 0))
+    taken = F.aggregate("shards", F.lit(0).cast("long"), lambda total, s: total + s.words)
+    return dealt.select(F.col("id").alias(id_col), "size", "source_size", "target", taken.alias("taken"), "shards")
 
 
 def word_count(text: str = "text") -> Column:

@@ -122,11 +122,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, open_bins: int = 1024, length_
          order_by: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
     """Put pieces into as few sequences of ``capacity`` tokens as one pass can.
 
-    Adds ``sequence_id`` and ``offset``; the pieces of a sequence follow each
+    Adds ``sequence_id`` and ``offset``, in place of any such input columns; the pieces of a sequence follow each
     other without gaps.  Every partition packs its own pieces in a seeded
     order, a run of ``LOOK_AHEAD`` at a time from long to short, with
     ``open_bins`` sequences open, so memory stays the same for any number of pieces.  A length outside 1 to ``capacity`` is an error.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     length_at = pieces.columns.index(length_col)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,8 @@ from reviewlake import session
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent function words of English, French, German and Spanish.
+#: Languages whose texts are judged by their stop words, and the frequent function words of these.
+LISTED = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "a", "and", "for", "in", "is", "it", "of", "on", "or", "that", "the", "this", "to", "was", "with",
     "au", "avec", "de", "des", "du", "est", "et", "la", "le", "les", "ou", "par", "pas", "pour", "que", "qui", "un", "une",
@@ -30,20 +31,29 @@ class Rule(NamedTuple):
     whole: str
     least: float
     most: float
+    languages: tuple[str, ...] = ()  #: all if empty
 
 
 RULES = (
     Rule("mean_word_length", "word_chars", "n_words", 2.0, 14.0),
     Rule("symbols_per_word", "n_symbols", "n_words", 0.0, 0.1),
-    Rule("stop_word_share", "n_stop_words", "n_words", 0.02, 0.7),
+    Rule("stop_word_share", "n_stop_words", "n_words", 0.02, 0.7, LISTED),
     Rule("repeated_line_share", "n_dup_lines", "n_lines", 0.0, 0.5),
 )
 
 
-def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
-    """One condition for the whole table of rules; a ratio to nothing breaks its rule."""
-    fine = (F.coalesce(F.try_divide(r.part, r.whole).between(r.least, r.most), F.lit(False)) for r in rules)
-    return reduce(lambda a, b: a & b, fine, F.lit(True))
+def verdict(rules: tuple[Rule, ...], lang: Column) -> Column:
+    """One condition for the whole table of rules; a ratio to nothing breaks its rule.
+
+    A rule for some languages leaves texts in others, or of unknown language, alone.
+    """
+    language = F.lower(F.substring_index(lang, "-", 1))
+
+    def fine(r: Rule) -> Column:
+        holds = F.coalesce(F.try_divide(r.part, r.whole).between(r.least, r.most), F.lit(False))
+        return holds | ~F.coalesce(language.isin(*r.languages), F.lit(False)) if r.languages else holds
+
+    return reduce(lambda a, b: a & b, map(fine, rules), F.lit(True))
 
 
 def measure(documents: DataFrame, text_col: str = "text") -> DataFrame:
@@ -53,7 +63,7 @@ def measure(documents: DataFrame, text_col: str = "text") -> DataFrame:
     ``n_lines``, ``n_dup_lines`` (lines with a word that equal an earlier one),
     ``n_stop_words`` and ``n_repeat_words`` (words in three-word windows that
     the text holds twice or more).  Columns of the input with these names are
-    replaced.  A null text counts as empty and has no words.
+    replaced, and some with a leading underscore are an error.  A null text counts as empty and has no words.
 
     A window is sorted as one number: its hash, with its position in the low
     bits.  Equal windows then stand side by side, and their positions tell
@@ -62,6 +72,9 @@ def measure(documents: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     filled = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+    clashing = {"_words", "_lines", "_low", "_mask", "_windows", "_places"} & set(documents.columns)
+    if clashing:
+        raise ValueError(f"rename the input columns {sorted(clashing)}")
     out = documents.withColumns({"_words": words, "_lines": filled})
     w = F.col("_words")
     low = F.ceil(F.log2(F.size(w) + 1)).cast("int")
@@ -92,20 +105,22 @@ def measure(documents: DataFrame, text_col: str = "text") -> DataFrame:
     }).drop("_words", "_lines", "_low", "_mask", "_windows", "_places")
 
 
-def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Add the measures, ``base_failed`` and ``kept``.
 
     A text under 50 words, or with more than half of them in repeated windows,
     fails the base test.  Others are kept if every rule of the table holds.
+    Without a language column, all languages are unknown.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    lang = F.col(lang_col) if lang_col in documents.columns else F.lit(None).cast("string")
     return measure(documents, text_col).withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & verdict(rules))
+        "kept", ~F.col("base_failed") & verdict(rules, lang))
 
 
 def documents_judged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The measures of every document and whether it is good enough to train on."""
     session.prepare(spark)
-    judged = judge(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
+    judged = judge(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                          "n_stop_words", "n_lines")

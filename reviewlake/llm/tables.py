@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from reviewlake import session
 
-#: Rows of a few numbers each that are sent to every task; more are shuffled instead.
-BROADCAST_ROWS = 1_000_000
+#: Bytes of a table that is sent to every task; a larger one is shuffled instead.
+BROADCAST_BYTES = 16 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -22,9 +23,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sent_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it is small enough, else leave it."""
-    return F.broadcast(df) if df.count() <= rows else df
+def sent_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table of numbers and strings for broadcast if it is small enough, else leave it."""
+    lengths = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType == StringType()]
+    size = sum(lengths, F.lit(8 * len(df.columns)))
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= limit else df
 
 
 def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:

@@ -110,6 +110,31 @@ def test_quality_measures(documents):
     assert got == {i: plain(t) for i, t in enumerate(texts())}
 
 
+def test_texts_are_judged_by_stop_words_only_in_listed_languages(spark):
+    """The texts are made up for this test."""
+    rng = np.random.default_rng(5)
+    text = " ".join("".join(rng.choice(["ка", "ро", "ми", "сту"], 3)) for _ in range(300))
+    table = spark.createDataFrame([(1, text, "ru"), (2, text, None), (3, text, "en"), (4, text + " the of" * 9, "en-GB")], "doc_id long, text string, lang string")
+    assert by_id(quality.judge(table), "kept") == {1: (True,), 2: (True,), 3: (False,), 4: (True,)}
+    with pytest.raises(ValueError, match="_words"):
+        quality.judge(table.withColumn("_words", table.text))
+
+
+def test_every_shard_takes_its_quota(spark):
+    rows = [(i, "w " * (i % 50 + 1), "ab"[i % 5 == 0]) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(table, mixing.word_count(), block_words=8, shards=4).collect()
+    took, target = Counter(), {}
+    for r in mixed:
+        source = rows[r.doc_id][2]
+        target[source] = r.target
+        assert r.taken == sum(s.words for s in r.shards)
+        for s in r.shards:
+            took[source, s.shard] += s.words
+    assert set(took) == {(s, k) for s in "ab" for k in (1, 2, 3, 4)}
+    assert all(abs(words - target[s] / 4) <= 16 for (s, _), words in took.items())
+
+
 def test_mix_comes_near_targets_and_repeats_itself(documents):
     mixed = mixing.mix_sources(documents, mixing.word_count(), block_words=8)
     rows = mixed.collect()
@@ -143,7 +168,8 @@ def test_blocks_go_to_the_highest_quotients(spark):
 def test_packed_pieces_hold_the_tokenizer_ids(documents):
     folder = os.environ["TOKENIZER_DIR"]
     coder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    rows = packing.pack(packing.tokenise(documents, folder, length=256), capacity=256).collect()
+    pieces = packing.tokenise(documents, folder, length=256)
+    rows = packing.pack(pieces.withColumn("offset", pieces.start), capacity=256).collect()
     ids, sequences = defaultdict(list), defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         assert r.start == len(ids[r.doc_id]) and (r.length == 256 or r.piece == 0)
