@@ -53,8 +53,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, with their places in sequences of 2048 tokens."""
-    return packing.pack(packing.tokenise(docs, os.environ["TOKENIZER_DIR"]))
+    """Token ids of all documents, with their places in sequences of 2048 tokens.
+
+    Copies of a document are drawn apart by their row, so they spread over the sequences
+    (in a small corpus, chance may still bring some together).
+    """
+    pieces = packing.tokenise(docs, os.environ["TOKENIZER_DIR"]).withColumn("row", F.monotonically_increasing_id())
+    return packing.pack(pieces, order_by=("doc_id", "piece", "row")).drop("row")
 
 
 STAGES = [
