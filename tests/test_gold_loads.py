@@ -68,6 +68,22 @@ def test_changes_when_files_come_bit_by_bit(spark):
     assert {(r.review_id, r.stars) for r in spark.table(lake.gold_table("review")).collect()} == {("r1", 3.0), ("r2", None)}
 
 
+def test_jobs_do_not_grow_with_files(spark):
+    def jobs(files):
+        at = lambda g: dt.datetime(2024, 1, 1, g, tzinfo=dt.timezone.utc)
+        folder = write_tables({
+            "landed_files": [dict(generation=g, bucket="b", name="json_file/export_review.json", size=1, time_created=at(g), updated=at(g)) for g in range(files)],
+            "file_lines": [dict(generation=g, line_no=1, line=review(f"r{g}")) for g in range(files)],
+        })
+        newest = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        spark.range(1).collect()
+        before = newest()
+        assert gold_load_changes(spark, folder).count() == 2 * files - 1
+        return newest() - before
+
+    assert jobs(20) <= jobs(2) + 5
+
+
 RELEASES = {
     (1, "business"): ("loaded", 1, 3), (1, "review"): ("loaded", 2, 2),
     (2, "business"): ("loaded", 3, 3), (2, "review"): ("failed", 2, 2),
