@@ -482,13 +482,16 @@ def top_words_by_stars(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
 
 
 def review_sample_by_stars(spark: SparkSession, tables_dir: str, target: int = 1000, seed: int = 0) -> DataFrame:
-    """A repeatable sample with about ``target`` reviews per star rating."""
+    """A repeatable sample with about ``target`` reviews per star rating.
+
+    The few counts go to the reviews, so the texts of one rating never meet in one task.
+    """
     from reviewlake.functions.columns import hash_unit
 
     r = _reviews(spark, tables_dir).where(F.col("stars").isNotNull())
     n = r.groupBy("stars").agg(F.count(F.lit(1)).alias("n"))
     frac = F.least(F.lit(1.0), F.lit(float(target)) / F.col("n"))
-    out = r.join(n, "stars").where(hash_unit("review_id", seed) < frac * F.lit(4294967296.0))
+    out = r.join(F.broadcast(n), "stars").where(hash_unit("review_id", seed) < frac * F.lit(4294967296.0))
     return out.select("review_id", "business_id", "stars", "text")
 
 

@@ -23,3 +23,15 @@ def test_heads_of_long_lists_hold_the_best(spark, monkeypatch):
         eighth = sorted(scores.values())[-8]
         assert {y for y, s in scores.items() if s > eighth + 1e-9} <= set(found[user])
     assert len(found["u1"]) < 50
+
+
+def test_texts_of_one_rating_stay_apart(spark):
+    row = dict(user_id="u", business_id="b", text="t", date="2020-01-01")
+    folder = write_tables({"reviews": [dict(row, review_id=f"r{i}", stars=float(i % 5 + 1)) for i in range(50)]})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many texts
+    try:
+        sample = review_sample_by_stars(spark, folder)
+        assert "SortMergeJoin" not in sample._jdf.queryExecution().toString() and sample.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
