@@ -55,29 +55,48 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def rank_links(ids: DataFrame, edges: DataFrame, parts: int) -> DataFrame:
+    """Edges ``s -> d`` between numbered vertices, cached in ``parts`` parts by ``s``.
+
+    ``ids`` has each ``id`` once with its number ``v``.
+    """
+    s, d = (ids.select(F.col("id").alias(end), F.col("v").alias(end[0])) for end in ("src", "dst"))
+    return edges.join(d, "dst").join(s, "src").select("s", "d").repartition(parts, "s").sortWithinPartitions("s").cache()
+
+
+def rank_inflow(state: DataFrame, links: DataFrame) -> DataFrame:
+    """``state`` with the rank that flows into each vertex over its links, as ``inflow``.
+
+    State and links lie in the same parts by vertex number, so neither moves:
+    only sums per part and receiving vertex are shuffled.
+    """
+    shares = state.where("deg > 0").select(F.col("v").alias("s"), (F.col("rank") / F.col("deg")).alias("share"))
+    received = links.join(shares.hint("merge"), "s").groupBy(F.col("d").alias("v")).agg(F.sum("share").alias("inflow"))
+    return state.join(received.hint("merge"), "v", "left")
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
     """PageRank with dangling mass spread evenly; ranks sum to 1.
 
     ``edges`` are directed ``src -> dst`` and unique.  Iterates until no
     rank changes by more than ``tol`` relative to its value; the remaining
-    error is then below ``tol / (1 - damping)`` relative.
+    error is then below ``tol / (1 - damping)`` relative.  Vertices are
+    numbered first, so that the iterations carry no ids.
     """
-    ids = vertices.select("id").distinct()
-    edges = edges.select("src", "dst").checkpoint(eager=True)
-    n = ids.count()
-    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    state = ids.join(outdeg, ids.id == outdeg.src, "left").select(
-        "id", F.coalesce("deg", F.lit(0)).alias("deg"), F.lit(1.0 / n).alias("rank")
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = vertices.select("id").distinct().withColumn("v", F.monotonically_increasing_id()).checkpoint(eager=True)
+    n = max(ids.count(), 1)
+    links = rank_links(ids, edges, parts)
+    outdeg = links.groupBy(F.col("s").alias("v")).agg(F.count(F.lit(1)).alias("deg"))
+    state = ids.select("v").repartition(parts, "v").join(outdeg.hint("merge"), "v", "left").select(
+        "v", F.coalesce("deg", F.lit(0)).alias("deg"), F.lit(1.0 / n).alias("rank")
     ).checkpoint(eager=True)
-    dangling = 1.0 / n * state.where("deg = 0").count()
+    dangling = state.where("deg = 0").count() / n
     prev = None
     for i in itertools.count(1):
-        contrib = state.where("deg > 0").join(edges, state.id == edges.src).groupBy(
-            F.col("dst").alias("id")
-        ).agg(F.sum(F.col("rank") / F.col("deg")).alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = state.join(contrib, "id", "left").select(
-            "id", "deg",
+        new = rank_inflow(state, links).select(
+            "v", "deg",
             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("old"),
         )
@@ -89,11 +108,14 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         if prev is not None and prev.storageLevel.useMemory:
             prev.unpersist()
         prev = new
-        state = new.select("id", "deg", "rank")
+        state = new.select("v", "deg", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is None or stats["delta"] < tol:
             break
-    return state.select("id", "rank")
+    ranks = ids.join(state, "v").select("id", "rank").checkpoint(eager=True)
+    for kept in (links, prev):
+        kept.unpersist()
+    return ranks
 
 
 def bfs_hops(edges: DataFrame, source: str) -> DataFrame:

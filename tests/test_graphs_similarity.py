@@ -3,9 +3,12 @@
 import collections
 import math
 import random
+import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from reviewlake.operators import graph as operators
 from reviewlake.plans import graphs as G
 from reviewlake.plans import similarity as S
 from tests.builders import write_tables
@@ -182,3 +185,17 @@ def test_near_duplicate_reviews_find_copies(spark):
     got = {(r.review_a, r.review_b): r.similarity for r in S.near_duplicate_reviews(spark, d).collect()}
     assert set(got) == {("r000", "r900"), ("r001", "r901")}
     assert got[("r001", "r901")] == 1.0 and 0.85 < got[("r000", "r900")] < 1.0
+
+
+def test_pagerank_rounds_do_not_move_the_edges(spark, capsys):
+    ids = spark.range(200).selectExpr("concat('u', id) id", "id v")
+    edges = spark.range(1000).selectExpr("concat('u', id % 200) src", "concat('u', id * 7 % 199) dst").distinct()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = operators.rank_links(ids, edges, parts)
+    state = ids.selectExpr("v", "5L deg", "0.005D rank").repartition(parts, "v").cache()
+    assert links.count() > state.count() == 200
+    inflow = operators.rank_inflow(state, links)
+    inflow.explain()
+    moved = re.findall(r"Exchange hashpartitioning\((\w)#\w+, \d+\), ENSURE_REQUIREMENTS", capsys.readouterr().out)
+    assert set(moved) == {"d"}
+    assert abs(inflow.agg(F.sum("inflow")).first()[0] - links.count() * 0.001) < 1e-12
