@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlake import session
 from reviewlake.functions.columns import split_labels
 from reviewlake.plans import analytics as A
 from reviewlake.plans.entities import cleaned
@@ -30,68 +33,99 @@ def words(text: Column) -> Column:
     return F.split(trimmed, r"(?U)\s+")
 
 
-def shingle_rows(docs: DataFrame, width: int = 3) -> DataFrame:
-    """One row per (id, shingle) occurrence: runs of ``width`` consecutive words.
+def text_signatures(docs: DataFrame, bands: int, rows: int, width: int = 3) -> DataFrame:
+    """Each text's word sequence (hashed, ``same``) and its ``bands`` MinHash signatures of ``rows`` values.
 
-    Words are exploded with their positions and each run is read with
-    ``lead`` over the document's own positions, so the work is linear in the
-    text and stays in generated code.  Texts with fewer words give nothing.
+    Shingles are runs of ``width`` consecutive words; texts with fewer words
+    are left out.  Signatures are made text by text, so that no word or
+    shingle is ever shuffled or sorted.
     """
-    pos = docs.select("id", F.posexplode(words(F.col("text"))).alias("pos", "w")).where(F.col("w") != "")
-    w = Window.partitionBy("id").orderBy("pos")
-    nxt = [F.lead("w", j).over(w) for j in range(1, width)]
-    runs = pos.select("id", F.concat_ws(" ", F.col("w"), *nxt).alias("s"), nxt[-1].isNotNull().alias("full"))
-    return runs.where("full").select("id", "s")
-
-
-def minhash_signatures(shingles: DataFrame, hashes: int) -> DataFrame:
-    """``hashes`` MinHash values per document, one column each (``h0`` ...).
-
-    Shingle rows are hashed with differently seeded hashes in one generated
-    projection and reduced per document with ``min``: a decomposable
-    aggregation, so a very long text is reduced map-side.
+    draw = np.random.default_rng(7)
+    odd = lambda *shape: draw.integers(0, 2**63, shape, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    place, flip, spread, mix = odd(width), odd(bands * rows), odd(bands * rows), odd(bands, rows)
+
+    def signatures(hashed: np.ndarray) -> np.ndarray:
+        h = hashed.astype(np.int64).view(np.uint64)
+        runs = sum(h[i:len(h) - width + 1 + i] * place[i] for i in range(width))
+        runs ^= runs >> np.uint64(32)
+        least = np.full(bands * rows, 2**64 - 1, dtype=np.uint64)
+        for start in range(0, len(runs), 4096):  # a very long text takes no more memory
+            least = np.minimum(least, ((runs[start:start + 4096, None] ^ flip) * spread).min(axis=0))
+        return (least.reshape(bands, rows) * mix).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+    @F.pandas_udf("array<bigint>")
+    def band_signatures(texts: pd.Series) -> pd.Series:
+        return texts.map(signatures)
+
+    split = docs.select("id", words(F.col("text")).alias("w")).where(F.array_size("w") >= width)
+    return split.select("id", F.unhex(F.md5(F.array_join("w", " "))).alias("same"),
+                        band_signatures(F.transform("w", lambda w: F.xxhash64(w))).alias("buckets"))
+
+
+def shingle_sets(docs: DataFrame, width: int = 3) -> DataFrame:
+    """``id`` and the distinct runs of ``width`` consecutive words of each text with that many words."""
+    w = F.col("w")
+    runs = F.transform(F.sequence(F.lit(1), F.array_size(w) - width + 1), lambda i: F.array_join(F.slice(w, i, width), " "))
+    split = docs.select("id", words(F.col("text")).alias("w")).where(F.array_size("w") >= width)
+    return split.select("id", F.array_distinct(runs).alias("set"))
+
+
+def with_copies(pairs: DataFrame, copies: DataFrame, chunk: int = 1024) -> DataFrame:
+    """Pairs of texts (``a``, ``b``, ``similarity``) as pairs of all documents that carry them.
+
+    A text goes by the id of one of its documents.  ``copies`` has ``id`` and
+    ``text_id`` of the documents whose text is not theirs alone; these also
+    pair with each other.  Copies meet in chunks, which are dealt over all
+    tasks before single pairs are formed, so that many copies of a text
+    neither fill one task nor have their pairs shuffled.
     """
-    hashed = shingles.select("id", *[F.xxhash64("s", F.lit(k)).alias(f"h{k}") for k in range(hashes)])
-    return hashed.groupBy("id").agg(*[F.min(f"h{k}").alias(f"h{k}") for k in range(hashes)])
-
-
-def near_duplicate_pairs(shingles: DataFrame, bands: int = 12, rows: int = 5,
-                         min_similarity: float = 0.5) -> DataFrame:
-    """Pairs of documents whose shingle sets are nearly the same.
-
-    ``shingles`` has one row per (``id``, ``s``).  Each document gets
-    ``bands`` signatures of ``rows`` MinHash values; two documents become
-    candidates when any band matches (a pair with Jaccard 0.9 collides with
-    probability above 0.9999, one with 0.3 with about 3%).  Only candidate
-    documents have their shingle sets gathered, to score the exact Jaccard
+    sizes = copies.groupBy("text_id").agg(F.count(F.lit(1)).alias("n"))
+    chunks = copies.join(sizes, "text_id").groupBy(
+        "text_id", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / chunk)).alias("chunk")).agg(F.collect_list("id").alias("ids"))
+    own = sizes.select(F.col("text_id").alias("a"), F.col("text_id").alias("b"), F.lit(1.0).alias("similarity"))
+    met = pairs.select("a", "b", "similarity").unionByName(own)
+    for end in ("a", "b"):
+        met = met.join(chunks.select(F.col("text_id").alias(end), F.col("ids").alias(f"{end}_ids")), end, "left")
+        met = met.withColumn(f"{end}_ids", F.coalesce(f"{end}_ids", F.array(end)))
+    met = met.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    each = met.select("a", "b", "similarity", F.explode("a_ids").alias("x"), "b_ids").select(
+        "a", "b", "similarity", "x", F.explode("b_ids").alias("y"))
+    return each.where("a <> b or x < y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "similarity")
+
+
+def near_duplicate_pairs(docs: DataFrame, bands: int = 12, rows: int = 5, min_similarity: float = 0.5) -> DataFrame:
+    """Pairs of documents (``id``, ``text``) whose shingle sets are nearly the same.
+
+    Each distinct text gets ``bands`` signatures of ``rows`` MinHash values;
+    two texts become candidates when any band matches (a pair with Jaccard
+    0.9 collides with probability above 0.9999, one with 0.3 with about 3%).
+    Only candidates have their shingle sets made, to score the exact Jaccard
     index.
     """
-    sig = minhash_signatures(shingles, bands * rows)
-    banded = sig.select(
-        "id",
-        F.posexplode(F.array(*[
-            F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]) for b in range(bands)
-        ])).alias("band", "bucket"),
-    )
+    signed = text_signatures(docs, bands, rows).checkpoint()
+    texts = signed.groupBy("same").agg(
+        F.min("id").alias("text_id"), F.any_value("buckets").alias("buckets"), F.count(F.lit(1)).alias("n"))
+    copies = signed.select("id", "same").join(texts.where("n > 1").select("text_id", "same"), "same").select("id", "text_id")
+    banded = texts.select(F.col("text_id").alias("id"), F.posexplode("buckets").alias("band", "bucket"))
     a = banded.select(F.col("id").alias("a"), "band", "bucket")
     b = banded.select(F.col("id").alias("b"), "band", "bucket")
-    cand = a.join(b, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    ids = cand.select(F.col("a").alias("id")).unionByName(cand.select(F.col("b").alias("id"))).distinct()
-    sets = shingles.join(ids, "id", "left_semi").groupBy("id").agg(F.collect_set("s").alias("set"))
+    cand = a.join(b, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct().checkpoint()
+    ids = cand.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = shingle_sets(docs.join(ids, "id", "left_semi"))
     sa = sets.select(F.col("id").alias("a"), F.col("set").alias("sa"))
     sb = sets.select(F.col("id").alias("b"), F.col("set").alias("sb"))
     scored = cand.join(sa, "a").join(sb, "b").select(
         "a", "b",
         (F.array_size(F.array_intersect("sa", "sb")) / F.array_size(F.array_union("sa", "sb"))).alias("similarity"),
     )
-    return scored.where(F.col("similarity") >= min_similarity)
+    return with_copies(scored.where(F.col("similarity") >= min_similarity), copies)
 
 
 def near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of different reviews whose texts are nearly the same."""
+    session.ensure_checkpoint_dir(spark)
     r = cleaned(spark, tables_dir, "review").where(F.col("text").isNotNull())
-    shingles = shingle_rows(r.select(F.col("review_id").alias("id"), "text"))
-    pairs = near_duplicate_pairs(shingles)
+    pairs = near_duplicate_pairs(r.select(F.col("review_id").alias("id"), "text"))
     return pairs.select(F.col("a").alias("review_a"), F.col("b").alias("review_b"), "similarity")
 
 

@@ -199,3 +199,23 @@ def test_pagerank_rounds_do_not_move_the_edges(spark, capsys):
     moved = re.findall(r"Exchange hashpartitioning\((\w)#\w+, \d+\), ENSURE_REQUIREMENTS", capsys.readouterr().out)
     assert set(moved) == {"d"}
     assert abs(inflow.agg(F.sum("inflow")).first()[0] - links.count() * 0.001) < 1e-12
+
+
+def test_near_duplicates_pair_all_copies_without_moving_words(spark, capsys):
+    rnd = random.Random(4)
+    text = [f"w{rnd.randrange(900)}" for _ in range(80)]
+    edited = text[:40] + ["changed"] + text[41:]
+    docs = [(f"a{i:02d}", " ".join(text)) for i in range(30)] + [(f"b{i}", " ".join(edited)) for i in range(5)] + [("c", " ".join(text[::-1]))]
+    docs = spark.createDataFrame(docs, "id string, text string")
+    found = S.near_duplicate_pairs(docs).collect()
+    assert len(found) == 35 * 34 // 2 == len({(r.a, r.b) for r in found if r.a < r.b < "c"})
+    assert {round(r.similarity, 9) for r in found if r.a[0] != r.b[0]} == {round(75 / 81, 9)}
+    assert {r.similarity for r in found if r.a[0] == r.b[0]} == {1.0}
+
+    S.text_signatures(docs, 12, 5).explain()
+    assert not re.search("Exchange|Sort|Window|Generate", capsys.readouterr().out)
+
+    pairs = spark.createDataFrame([("x0", "y", 0.9)], "a string, b string, similarity double")
+    copies = spark.createDataFrame([(f"x{i}", "x0") for i in range(9)], "id string, text_id string")
+    met = sorted((r.a, r.b) for r in S.with_copies(pairs, copies, chunk=2).collect())
+    assert met == sorted([(f"x{i}", f"x{j}") for i in range(9) for j in range(i + 1, 9)] + [(f"x{i}", "y") for i in range(9)])
