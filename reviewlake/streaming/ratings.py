@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlake import session
 from reviewlake.functions.columns import parse_timestamp
@@ -15,26 +11,32 @@ from reviewlake.functions.sqltext import lenient_timestamp
 from reviewlake.sources.files import read_dataset
 from reviewlake.streaming.streams import REVIEW_RAW_SCHEMA, STATS_SCHEMA, read_latest, run_available, stream_source
 
-#: Parts that the counts are stored in; a batch reads only those of the businesses it changes.
+#: Parts that reviews and counts are stored in; a batch reads only those of the reviews and businesses it names.
 PARTS = 64
-#: What a review counts for, as kept in the stream's state.
+#: What a review counts for.
 WORTH = "business_id string, stars double, at bigint"
-COUNT_SCHEMA = "business_id string, stars double, at bigint, n bigint, batch_id bigint, part int"
+REVIEW_SCHEMA = f"review_id string, now struct<{WORTH}>, batch_id bigint, part int"
+COUNT_SCHEMA = f"{WORTH}, n bigint, batch_id bigint, part int"
+
+
+def store_batch(rows: DataFrame, key: str, folder: str, batch_id: int) -> None:
+    """Write a batch's rows into its own folder, in parts by ``key``; a repeated batch replaces them."""
+    part = F.pmod(F.hash(key), F.lit(PARTS)).alias("part")
+    rows.select("*", part).repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def replace_review(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take back what a review counted for, and count its last row instead; nothing if both are the same."""
-    now = max(max(zip(part["place"], part["worth"])) for part in parts)[1]
-    before = state.get[0] if state.exists else None
-    if now != before:
-        state.update((now,))
-        yield pd.DataFrame({"worth": [now, before], "n": [1, -1]}).dropna()
+def read_touched(spark: SparkSession, folder: str, schema: str, key: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """A batch's stored rows, and all rows up to that batch with the same keys."""
+    rows = read_dataset(spark, folder, schema, ["batch_id", "part"]).where(F.col("batch_id") <= batch_id)
+    new = rows.where(F.col("batch_id") == batch_id)
+    touched = [r.part for r in new.select("part").distinct().collect()]
+    return new, rows.where(F.col("part").isin(touched)).join(new.select(key).distinct(), key, "left_semi")
 
 
 def ratings_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep count, mean stars and latest date of every business's current reviews.
 
-    The stream's state holds what each review counts for now, so a later row
+    The table of reviews says what each review counts for, so a later row
     takes back exactly what the earlier one gave.  The table of counts says how
     many reviews of a business share a date and stars; from whole numbers,
     replaced values vanish without a trace, the latest date included.  Each
@@ -42,23 +44,20 @@ def ratings_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: s
     concerned.  All it writes is keyed by its number, so a repeated batch
     counts nothing twice.
     """
-    rows = stream_source(spark, source, REVIEW_RAW_SCHEMA, max_files_per_trigger).where("review_id is not null")
-    digits = lambda c: F.lpad(F.col(c).cast("string"), 20, "0")
-    rows = rows.withColumn("changed_at", F.unix_micros("_file.file_modification_time")).select(
-        "review_id", F.concat_ws("\n", digits("changed_at"), "_file.file_path", digits("_row")).alias("place"),
-        F.to_json(F.struct("business_id", "stars", F.unix_micros(parse_timestamp("date")).alias("at"))).alias("worth"))
-    changes = rows.groupBy("review_id").applyInPandasWithState(
-        replace_review, "worth string, n bigint", "worth string", "update", GroupStateTimeout.NoTimeout)
+    rows = stream_source(spark, source, REVIEW_RAW_SCHEMA, max_files_per_trigger).where("review_id is not null").select(
+        "review_id", F.struct("_file", "_row").alias("place"),
+        F.struct("business_id", "stars", F.unix_micros(parse_timestamp("date")).alias("at")).alias("now"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.select(F.from_json("worth", WORTH).alias("w"), "n").select("w.*", "n").where("business_id is not null")
+        store_batch(batch.groupBy("review_id").agg(F.max_by("now", "place").alias("now")), "review_id", f"{out_dir}/reviews", batch_id)
+        new, known = read_touched(spark, f"{out_dir}/reviews", REVIEW_SCHEMA, "review_id", batch_id)
+        before = known.where(F.col("batch_id") < batch_id).groupBy("review_id").agg(F.max_by("now", "batch_id").alias("before"))
+        changed = new.join(before, "review_id", "left").where(~F.col("now").eqNullSafe(F.col("before")))
+        given = lambda worth, n: F.struct(F.col(worth).alias("w"), F.lit(n).cast("bigint").alias("n"))
+        counted = changed.select(F.inline(F.array(given("now", 1), given("before", -1)))).select("w.*", "n").where("business_id is not null")
         counted = counted.groupBy("business_id", "stars", "at").agg(F.sum("n").alias("n")).where("n <> 0")
-        part = F.pmod(F.hash("business_id"), F.lit(PARTS)).alias("part")
-        counted.select("*", part).repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{out_dir}/counts/batch_id={batch_id}")
-        counts = read_dataset(spark, f"{out_dir}/counts", COUNT_SCHEMA, ["batch_id", "part"]).where(F.col("batch_id") <= batch_id)
-        new = counts.where(F.col("batch_id") == batch_id)
-        touched = [r.part for r in new.select("part").distinct().collect()]
-        held = counts.where(F.col("part").isin(touched)).join(new.select("business_id").distinct(), "business_id", "left_semi")
+        store_batch(counted, "business_id", f"{out_dir}/counts", batch_id)
+        _, held = read_touched(spark, f"{out_dir}/counts", COUNT_SCHEMA, "business_id", batch_id)
         held = held.groupBy("business_id", "stars", "at").agg(F.sum("n").alias("n"))
         rated = F.when(F.col("stars").isNotNull(), F.col("n"))
         held.groupBy("business_id").agg(
@@ -66,7 +65,7 @@ def ratings_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: s
             F.max(F.when(F.col("n") > 0, F.timestamp_micros("at"))).alias("last_review_at"),
         ).write.mode("overwrite").parquet(f"{out_dir}/ratings/batch_id={batch_id}")
 
-    run_available(changes.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    run_available(rows.writeStream.foreachBatch(handle), checkpoint)
     return read_latest(spark, f"{out_dir}/ratings", STATS_SCHEMA, ["business_id"]).where("reviews > 0")
 
 

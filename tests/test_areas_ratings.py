@@ -44,3 +44,4 @@ def test_ratings_follow_corrections_over_restarts(spark, tmp_path):
         for _ in range(2):  # the second run finds nothing new
             got = ratings_stream(spark, str(source), out, checkpoint)
             assert {(r.business_id, r.reviews, r.stars_avg, r.last_review_at.day) for r in got.collect()} == wanted
+    assert not (tmp_path / "checkpoint" / "state").exists()  # reviews are compared as tables, not one by one
