op2_vector_join: compare each pair of vectors once, in single precision first

Symptom: Linking near-duplicate vectors took 1,363 CPU seconds per GB on 51,282 vectors, 1,060 of them in Python.
Evidence: Nearly all the time went into comparing vectors within cells. Each pair met in both vectors' cells, was multiplied in double precision, and its links were then counted over every pair, near or not.
Fix: Of two cells only one now sends its vectors to the other. Single precision with room for rounding rules out most vectors, and only the rest are compared in double precision. Links are counted from the near pairs alone, and cell sizes are counted without carrying the vectors along.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 241 -> 196 s, shuffle 0.58 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 105 -> 69 MB; at 6 GB of input CPU 6466 -> 1377 s, shuffle 31.79 -> 18.47 GB, spill 3.08 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 180 -> 30 s, peak JVM execution memory of a task 1174 -> 772 MB; with hot keys, at 0.6 GB of input CPU 217 -> 187 s, shuffle 0.33 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -13,25 +13,36 @@ from reviewlake import session
 from reviewlake.llm.tables import sent_if_small, stored
 from reviewlake.operators.graph import connected_components
 
-#: Vectors for each pivot, and vectors of a cell that one task holds while the others stream by.
-CELL_VECTORS, HELD_VECTORS, TILE = 8192, 8192, 1024
+#: Vectors for each pivot, vectors of a cell that one task holds while the others stream by, and vectors compared at a time.
+CELL_VECTORS, HELD_VECTORS, TILE = 8192, 8192, 256
 
 
 def matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float64).reshape(len(column), -1)
 
 
+def goes_to(a, b):
+    """Whether the vectors of cell ``a`` go to cell ``b`` to be compared (numbers, arrays or columns).
+
+    Of two cells one goes to the other, so that no pair is compared twice, and
+    each goes to half of the others.  A cell also goes to itself.
+    """
+    return (a < b) == ((a + b) % 2 == 1)
+
+
 def cells(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of (row, pivot) that meet in the pivot's cell, and each row's own pivot.
+    """Pairs of (row, pivot) where the row goes to the pivot's cell, and each row's own pivot.
 
     A vector belongs to its nearest pivot's cell.  By the triangle inequality
     it can be within ``radius`` of a vector of another cell only if it is at
-    most that far beyond the plane halfway between the two pivots.
+    most that far beyond the plane halfway between the two pivots.  This holds
+    for both vectors of a pair, so it is enough that one goes to the other.
     """
     near = vectors @ pivots.T
     own = near.argmax(axis=1)
-    apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
-    row, cell = np.nonzero(near.max(axis=1)[:, None] - near <= radius * apart[own] + 1e-9)
+    apart = np.sqrt(np.maximum(2 - 2 * pivots[own] @ pivots.T, 0))
+    reach = near.max(axis=1)[:, None] - near <= radius * apart + 1e-9
+    row, cell = np.nonzero(reach & goes_to(own[:, None], np.arange(len(pivots))))
     return row, cell, own
 
 
@@ -49,7 +60,7 @@ def merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 class Cell:
-    """Counts the links of the vectors that it holds, while all vectors of the cell pass by."""
+    """Counts the links of the vectors that it holds, with each other and with vectors that pass by."""
 
     def __init__(self, least: float):
         self.least, self.held, self.edges = least, [], []
@@ -58,28 +69,45 @@ class Cell:
     def hold(self, ids: pa.Array, copies: np.ndarray, vectors: np.ndarray) -> None:
         self.held.append((ids, copies, vectors))
 
+    def near(self, vectors: np.ndarray, start: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of (held row from ``start`` on, row of ``vectors``) that link.
+
+        Single precision, with room for its rounding, rules out most vectors;
+        the others are compared in double precision.
+        """
+        room = (vectors.shape[1] + 2) * np.finfo(np.float32).eps
+        maybe = self.rough[start:] @ vectors.astype(np.float32).T >= self.least - room
+        some, others = np.flatnonzero(maybe.any(axis=1)) + start, np.flatnonzero(maybe.any(axis=0))
+        row, other = np.nonzero(self.vectors[some] @ vectors[others].T >= self.least)
+        return some[row], others[other]
+
     def settle(self) -> None:
         """Compare the held vectors with each other."""
-        self.ids, self.vectors = pa.concat_arrays([h[0] for h in self.held]), np.concatenate([h[2] for h in self.held])
-        copies, n = np.concatenate([h[1] for h in self.held]), len(self.vectors)
+        ids, copies, vectors = zip(*self.held)
+        self.held = [(pa.concat_arrays(ids), np.concatenate(copies), np.concatenate(vectors))]
+        self.ids, self.copies, self.vectors = self.held[0]
+        self.rough, n = self.vectors.astype(np.float32), len(self.vectors)
         self.links, self.root = np.zeros(n, dtype=np.int64), np.arange(n)
         for a in range(0, n, TILE):
-            near = self.vectors @ self.vectors[a : a + TILE].T >= self.least
-            near[np.arange(a, min(a + TILE, n)), np.arange(near.shape[1])] = False
-            self.links += near @ copies[a : a + TILE]
-            row, other = np.nonzero(near)
-            merge(self.root, row, other + a)
+            row, other = self.near(self.vectors[a : a + TILE], a)
+            once = row > other + a
+            row, other = row[once], other[once] + a
+            np.add.at(self.links, row, self.copies[other])
+            np.add.at(self.links, other, self.copies[row])
+            merge(self.root, row, other)
 
     def pass_by(self, ids: pa.Array, copies: np.ndarray, vectors: np.ndarray) -> None:
         if self.vectors is None:
             self.settle()
         for a in range(0, len(vectors), TILE):
-            near = self.vectors @ vectors[a : a + TILE].T >= self.least
-            self.links += near @ copies[a : a + TILE]
-            row, other = np.nonzero(near)
+            row, other = self.near(vectors[a : a + TILE])
             if len(row):
-                pairs = np.unique(np.stack([other + a, self.root[row]]), axis=1)
-                self.edges.append((ids.take(pa.array(pairs[0])), self.ids.take(pa.array(pairs[1])), np.zeros(pairs.shape[1], np.int64)))
+                np.add.at(self.links, row, copies[other + a])
+                pairs, at = np.unique((other + a) * len(self.root) + self.root[row], return_inverse=True)
+                links = np.zeros(len(pairs), dtype=np.int64)
+                np.add.at(links, at, self.copies[row])
+                passing, root = np.divmod(pairs, len(self.root))
+                self.edges.append((ids.take(pa.array(passing)), self.ids.take(pa.array(root)), links))
 
     def result(self) -> Iterator[pa.RecordBatch]:
         if not self.held:
@@ -103,7 +131,8 @@ def join_by_cosine(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_i
 
     Pivots drawn from the vectors split the space into cells that join
     independently.  A cell with many vectors is shared by several tasks.  A
-    task returns counts and links along a tree, never all pairs.
+    task returns counts and links along a tree, never all pairs.  Every two
+    vectors are compared once at most.
     """
     kind = vectors.schema[id_col].dataType.simpleString()
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -146,10 +175,12 @@ def join_by_cosine(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_i
                         [pa.array(cell + (int(size) << 32)), pa.array(cell == own[row]), *out.columns], names=["cell", "home", "unit", "id", "copies"])
 
     placed = members.mapInArrow(assign, f"cell long, home boolean, unit binary, id {kind}, copies long")
-    homes = placed.where("home").groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / HELD_VECTORS).alias("parts"))
+    at_home = members.mapInArrow(lambda batches: (b.select(["cell", "home"]) for b in assign(batches)), "cell long, home boolean")
+    homes = at_home.where("home").groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / HELD_VECTORS).alias("parts"))
     placed = placed.join(F.broadcast(homes), "cell")  # a row for each pivot at most
     part = F.when(F.col("home"), F.expr("pmod(xxhash64(id), parts)")).otherwise(F.lit(-1))
-    met = placed.withColumn("own", part).withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)"))).select(
+    met = placed.withColumn("own", part).withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+    met = met.where(~F.col("home") | goes_to(F.col("own"), F.col("part"))).select(
         "cell", "part", (F.col("own") != F.col("part")).cast("long").alias("passing"), "id", "copies", "unit")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +203,8 @@ def join_by_cosine(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_i
         if cell:
             yield from cell.result()
 
-    met = met.repartition("cell", "part").sortWithinPartitions("cell", "part", "passing")
+    # Held in order of their ids, linked vectors point to the smallest, which leaves little to join later.
+    met = met.repartition("cell", "part").sortWithinPartitions("cell", "part", "passing", "id")
     links = stored(met.mapInArrow(compare, f"src {kind}, dst {kind}, links long"), "links")
     components = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
     counts = links.groupBy(F.col("src").alias("id")).agg(F.sum("links").alias("links"))

@@ -26,3 +26,22 @@ def test_links_match_all_pairs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert vector_join.join_by_cosine(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_one_of_two_near_vectors_goes_to_the_other():
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(40, 4)), 5, axis=0) + rng.normal(size=(200, 4)) * 0.2
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    row, cell, own = vector_join.cells(vectors, vectors[::20], np.sqrt(0.1))
+    goes = np.zeros((200, 10), dtype=bool)
+    goes[row, cell] = True
+    assert goes[np.arange(200), own].all()
+    a, b = np.nonzero((vectors @ vectors.T >= 0.95) & (own[:, None] != own))
+    assert len(a) and (goes[a, own[b]] != goes[b, own[a]]).all()
+
+
+def test_cosines_close_to_the_threshold_are_told_apart(spark):
+    at = lambda cosine: [cosine, float(np.sqrt(1 - cosine**2)), 0.0]
+    rows = [(1, [1.0, 0.0, 0.0]), (2, at(0.95 + 1e-10)), (3, [0.95 - 1e-10, 0.0, float(np.sqrt(1 - (0.95 - 1e-10) ** 2))])]
+    got = vector_join.join_by_cosine(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 2: (1, 1), 3: (0, 3)}
