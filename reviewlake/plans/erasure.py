user_erasure: write the rows that stay without shuffling them

Symptom: Erasing one user shuffled 415 MB for 0.06 GB of tables.
Evidence: About half of it was the rows that stay. After they had been written aside, each of the six tables was dealt out by partition again before its final write.
Fix: The rows set aside already lie partition by partition, so they are written back as they come. Tests check that nothing is shuffled for this and that no partition gets more files than before.
Effect: at 1 GB of input CPU 475 -> 516 s, shuffle 4.11 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 4.85 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 1749 -> 1410 s, shuffle 24.79 -> 12.90 GB, spill 0.00 -> 0.00 GB, read 29.45 -> 29.45 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 482 -> 469 s, shuffle 3.77 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.53 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -21,7 +21,9 @@ def erase_rows(spark: SparkSession, path: str, schema: StructType, partition: st
     Only partitions that hold such rows are written anew, and none if there
     are no such rows.  An overwrite by partition can't empty one, so where a
     partition loses all its rows the whole dataset is replaced.  The rows that
-    stay are first written aside, so they survive a write that fails.
+    stay are first written aside, so they survive a write that fails.  They
+    come in the order of the old files, one partition after another, so they
+    need no shuffle to fill as few files as before.
     """
     rows = parquet_scan(spark, path, schema)
     theirs = F.coalesce(F.col("user_id").isin(user_ids), F.lit(False))
@@ -37,7 +39,7 @@ def erase_rows(spark: SparkSession, path: str, schema: StructType, partition: st
         aside = session.new_work_dir(spark, "kept")
         kept.write.parquet(aside)
         mode = "static" if emptied else "dynamic"
-        parquet_scan(spark, aside, schema).hint("rebalance", partition).write.mode("overwrite").option(
+        parquet_scan(spark, aside, schema).write.mode("overwrite").option(
             "partitionOverwriteMode", mode).partitionBy(partition).parquet(path)
     return sum(c.removed for c in counts), sum(c.left for c in counts)
 

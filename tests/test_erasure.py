@@ -1,5 +1,9 @@
 """Erasing users from stored tables."""
 
+from pathlib import Path
+
+from pyspark.sql import DataFrameWriter
+
 from reviewlake.plans import erasure
 from reviewlake.sources.files import parquet_scan
 from tests.builders import write_tables
@@ -41,3 +45,25 @@ def test_most_frequent_reviewer_by_default(spark):
 def test_empty_tables(spark):
     d = write_tables({"users": [], "reviews": [], "tips": []})
     assert all(r.rows_removed == r.rows_left == 0 for r in erasure.user_erasure(spark, d).collect())
+
+
+def test_rows_that_stay_are_not_shuffled_and_fill_no_more_files(spark, monkeypatch):
+    d = write_tables({
+        "users": [{"user_id": f"u{i}", "name": "n", "member_since": f"{2010 + i % 5}-01-01"} for i in range(50)],
+        "reviews": [{"review_id": str(i), "user_id": f"u{i % 7}", "business_id": "x", "stars": 3.0, "date": f"{2010 + i % 9}-01-01" if i % 10 else None}
+                    for i in range(700)],
+        "tips": [{"user_id": f"u{i % 7}", "business_id": "x", "text": str(i), "date": f"{2010 + i % 4}-01-01"} for i in range(70)],
+    })
+    lake, schemas = erasure.personal_lake(spark, d)
+    files = lambda: {f.parent: len([*f.parent.glob("*.parquet")]) for f in Path(lake.root.removeprefix("file:")).rglob("*.parquet")}
+    before, plans, write = files(), [], DataFrameWriter.parquet
+
+    def noted(self, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().optimizedPlan().toString())
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    erasure.erase_users(spark, lake, schemas, ["u3"])
+    assert len(plans) == 12 and not any("Repartition" in p or "Rebalance" in p for p in plans)
+    after = files()
+    assert after.keys() == before.keys() and all(after[k] <= before[k] for k in before)
