similar_businesses_by_category: compare label sets in groups, not all pairs

Symptom: With ten times the businesses the query took 33 times the task seconds (0.6 to 18.3), and one task spilled 176 MB.
Evidence: All label sets that share a label were paired: 3,560,856 rows for 6,123 businesses, against 71,468 for 615. One task joined and ranked them all.
Fix: Of sets that share only given labels, the smallest are the most alike, so each set now meets only the first few of each group that shares one label, two labels and so on. Small groups meet in full. Sets of more than eight labels, which would be in too many groups, still meet every set that shares a label.
Effect: at 1 GB of input CPU 454 -> 186 s, shuffle 0.04 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 605 -> 185 MB; at 6 GB of input CPU 888 -> 248 s, shuffle 0.19 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 875 -> 255 MB; with hot keys, at 1 GB of input CPU 405 -> 193 s, shuffle 0.04 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 605 -> 185 MB.

@@ -9,6 +9,7 @@ candidate pairs that meet are scored exactly.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -132,37 +133,66 @@ def near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- alike businesses
 
 
+def alike_sets(heads: DataFrame, k: int, whole: int = 64, longest: int = 8) -> DataFrame:
+    """For each label set, items of other sets, among them the k most alike.
+
+    ``heads`` has the first k items (``id``) of each ``set``, numbered by
+    ``rn``.  Returns ``set``, ``sim`` and ``other``; an item may come twice.
+
+    Sets meet in groups that share a label.  Of sets that share no more than
+    that, the smallest are the most alike, so a group's sets only meet its
+    first items by size of set and id: k, and k more as some may be a set's
+    own.  Sets that share more labels also meet in groups that share two,
+    three and so on.  A group of up to ``whole`` items meets in full and is not
+    split further.  So a common label costs a few rows for each set, not all
+    pairs.  Sets of more than ``longest`` labels would be in too many groups;
+    they meet every set that shares a label.
+    """
+    whole = max(whole, 2 * k)
+    shared = F.array_intersect("set", "other_set")
+
+    def meet(sets: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.select("shared", F.col("set").alias("other_set"), F.col("id").alias("other"))
+        return sets.where("rn = 1").select("shared", "set").join(others, "shared").where(F.col("set") != F.col("other_set"))
+
+    single = heads.select("*", F.array_size("set").alias("size"), F.posexplode("set").alias("at", "label"))
+    single = single.withColumn("shared", F.array("label")).drop("label").checkpoint()
+    level, long = single.where(F.col("size") <= longest), single.where(F.col("size") > longest)
+    # Once for each pair, by the first label that it shares.
+    found = [met.where(shared[0] == F.col("shared")[0]) for met in (meet(long, single), meet(level, long))]
+    while not level.isEmpty():
+        place = F.row_number().over(Window.partitionBy("shared").orderBy("size", "id"))
+        first = level.withColumn("place", place).where(F.col("place") <= whole + 1)
+        first = first.withColumn("large", F.count(F.lit(1)).over(Window.partitionBy("shared")) > whole)
+        first = first.where(~F.col("large") | (F.col("place") <= 2 * k)).select("shared", "place", "large", "set", "id").checkpoint()
+        found.append(meet(level, first))
+        large = level.join(first.where("large and place = 1").select("shared"), "shared")
+        level = large.select("*", F.posexplode("set").alias("next", "label")).where("next > at").select(
+            "set", "id", "rn", "size", F.col("next").alias("at"), F.array_append("shared", F.col("label")).alias("shared")).checkpoint()
+    both = F.array_size(shared)
+    sim = both / (F.array_size("set") + F.array_size("other_set") - both)
+    return reduce(DataFrame.unionByName, [met.select("set", sim.alias("sim"), "other") for met in found])
+
+
 def similar_by_labels(items: DataFrame, k: int = 5) -> DataFrame:
     """For each item, the k others with the highest Jaccard index of labels.
 
-    ``items`` has ``id`` and ``labels`` (distinct, non-empty).  Items with
-    the same label set are alike in full, so work is done per distinct set:
-    sets meet through shared labels, and each set keeps only its k + 1 best
-    candidates (an item may be one of them), taken from each other set's
-    k smallest ids.  Output per item is bounded by k.
+    ``items`` has ``id`` (each once) and ``labels`` (distinct, non-empty).
+    Items with the same label set are alike in full, so work is done per
+    distinct set: each set keeps only its k + 1 best candidates (an item may
+    be one of them), taken from each other set's k smallest ids.  Output per
+    item is bounded by k.
     """
-    items = items.withColumn("set", F.array_sort("labels"))
+    items = items.select("id", F.array_sort("labels").alias("set")).checkpoint()
     ranked = items.withColumn("rn", F.row_number().over(Window.partitionBy("set").orderBy("id")))
-    heads = ranked.where(F.col("rn") <= k + 1).select("set", "id", "rn")
-    sets = items.groupBy("set").agg(F.count(F.lit(1)).alias("members")).select(
-        "set", F.array_size("set").alias("size")
-    )
-    lab = sets.select("set", "size", F.explode("set").alias("label"))
-    la = lab.select(F.col("set").alias("s"), F.col("size").alias("ns"), "label")
-    lb = lab.select(F.col("set").alias("t"), F.col("size").alias("nt"), "label")
-    shared = la.join(lb, "label").where(F.col("s") != F.col("t")).groupBy("s", "t", "ns", "nt").agg(
-        F.count(F.lit(1)).alias("inter")
-    )
-    sims = shared.select("s", "t", (F.col("inter") / (F.col("ns") + F.col("nt") - F.col("inter"))).alias("sim"))
-    others = sims.join(
-        heads.where(F.col("rn") <= k).select(F.col("set").alias("t"), F.col("id").alias("other")), "t"
-    ).select("s", "sim", "other")
-    same = heads.select(F.col("set").alias("s"), F.lit(1.0).alias("sim"), F.col("id").alias("other"))
-    cands = others.unionByName(same)
+    heads = ranked.where(F.col("rn") <= k + 1).select("set", "id", "rn").checkpoint()
+    same = heads.select("set", F.lit(1.0).alias("sim"), F.col("id").alias("other"))
+    cands = alike_sets(heads.where(F.col("rn") <= k), k).unionByName(same)
+    # Equal ranks are the same item, found in several groups.
     best = cands.withColumn(
-        "r", F.row_number().over(Window.partitionBy("s").orderBy(F.col("sim").desc(), F.col("other").asc()))
-    ).where(F.col("r") <= k + 1)
-    joined = items.select("id", F.col("set").alias("s")).join(best, "s").where(F.col("other") != F.col("id"))
+        "r", F.dense_rank().over(Window.partitionBy("set").orderBy(F.col("sim").desc(), F.col("other").asc()))
+    ).where(F.col("r") <= k + 1).distinct()
+    joined = items.join(best, "set").where(F.col("other") != F.col("id"))
     w = Window.partitionBy("id").orderBy(F.col("sim").desc(), F.col("other").asc())
     out = joined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return out.select("id", F.col("rank").cast("int").alias("rank"), "other", F.col("sim").alias("similarity"))
@@ -170,6 +200,7 @@ def similar_by_labels(items: DataFrame, k: int = 5) -> DataFrame:
 
 def similar_businesses_by_category(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """For each business, the k businesses with the most alike category sets."""
+    session.ensure_checkpoint_dir(spark)
     b = cleaned(spark, tables_dir, "business").select(
         F.col("business_id").alias("id"), split_labels("categories").alias("labels")
     ).where(F.array_size("labels") > 0)

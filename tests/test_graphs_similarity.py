@@ -171,6 +171,26 @@ def test_similar_businesses_match_brute_force(spark):
     assert dict(got) == {k: v for k, v in expect.items() if v}
 
 
+def test_items_alike_by_labels_match_brute_force(spark):
+    rnd = random.Random(6)
+    labels = {f"i{i:03d}": set(rnd.choices("abcdefghijklmn", weights=range(14, 0, -1), k=rnd.choice([1, 2, 3, 4, 6, 20]))) for i in range(400)}
+    labels |= {f"same{i}": set("abc") for i in range(20)} | {"alone": {"z"}}
+    items = spark.createDataFrame([(i, sorted(s, reverse=True)) for i, s in labels.items()], "id string, labels array<string>")
+    got = collections.defaultdict(list)
+    for r in sorted(S.similar_by_labels(items, 3).collect(), key=lambda r: (r.id, r["rank"])):
+        got[r.id].append((-r.similarity, r.other))
+    expect = {i: sorted((-len(s & t) / len(s | t), j) for j, t in labels.items() if j != i and s & t)[:3] for i, s in labels.items()}
+    assert got == {i: found for i, found in expect.items() if found}
+
+
+def test_sets_with_a_common_label_do_not_meet_in_pairs(spark):
+    def met(n):
+        heads = spark.createDataFrame([(["all", f"own{i}"], f"i{i}", 1) for i in range(n)], "set array<string>, id string, rn int")
+        return S.alike_sets(heads, 2, whole=8).count()
+
+    assert met(400) <= 4 * 400 and met(800) <= 4 * 800
+
+
 def test_near_duplicate_reviews_find_copies(spark):
     rnd = random.Random(1)
     vocab = [f"w{i}" for i in range(500)]
