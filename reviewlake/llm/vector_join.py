op2_vector_join: scale many vectors to unit length at a time

Symptom: Linking near-duplicate vectors still took 637 CPU seconds per GB, 307 of them in Python.
Evidence: Scaling each vector to length 1 on its own took 2.3 CPU seconds for 51,282 vectors; 256 at a time take 0.2.
Fix: Vectors of the same length are scaled together. The scaled vectors are the same to the last bit, and those that are null, empty, zero or not finite are still left out.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 241 -> 196 s, shuffle 0.58 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 105 -> 69 MB; at 6 GB of input CPU 6466 -> 1377 s, shuffle 31.79 -> 18.47 GB, spill 3.08 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 180 -> 30 s, peak JVM execution memory of a task 1174 -> 772 MB; with hot keys, at 0.6 GB of input CPU 217 -> 187 s, shuffle 0.33 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -21,6 +21,20 @@ def matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float64).reshape(len(column), -1)
 
 
+def unit_vectors(vectors: pa.ListArray) -> pa.Array:
+    """Vectors scaled to length 1, as bytes; null for those without a direction."""
+    units = np.full(len(vectors), None, dtype=object)
+    sizes = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    for size in np.unique(sizes[sizes > 0]):
+        rows = np.flatnonzero(sizes == size)
+        x = vectors.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+        top = np.abs(x).max(axis=1)
+        usable = np.isfinite(top) & (top > 0)
+        x = x[usable] / top[usable, None]
+        units[rows[usable]] = [unit.tobytes() for unit in x / np.sqrt(np.vecdot(x, x))[:, None] + 0.0]
+    return pa.array(units, pa.binary())
+
+
 def goes_to(a, b):
     """Whether the vectors of cell ``a`` go to cell ``b`` to be compared (numbers, arrays or columns).
 
@@ -138,14 +152,8 @@ def join_by_cosine(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_i
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = []
-            for vector in batch.column(1):
-                x = np.array(vector.values.to_numpy(zero_copy_only=False) if vector.is_valid else [], dtype=np.float64)
-                top = np.abs(x).max(initial=0)
-                x = x / top if np.isfinite(top) and top > 0 else x[:0]
-                units.append((x / np.linalg.norm(x) + 0.0).tobytes() if len(x) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(units, pa.binary())], names=["id", "unit"])
+        for part in (batch.slice(a, TILE) for batch in batches for a in range(0, len(batch), TILE)):
+            yield pa.RecordBatch.from_arrays([part.column(0), unit_vectors(part.column(1))], names=["id", "unit"])
 
     units = stored(rows.mapInArrow(normalise, f"id {kind}, unit binary"), "units")
     members = units.where("unit is not null and id is not null").groupBy("unit").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))

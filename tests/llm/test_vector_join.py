@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from reviewlake.llm import vector_join
 
@@ -45,3 +46,11 @@ def test_cosines_close_to_the_threshold_are_told_apart(spark):
     rows = [(1, [1.0, 0.0, 0.0]), (2, at(0.95 + 1e-10)), (3, [0.95 - 1e-10, 0.0, float(np.sqrt(1 - (0.95 - 1e-10) ** 2))])]
     got = vector_join.join_by_cosine(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 2: (1, 1), 3: (0, 3)}
+
+
+def test_unit_vectors_keep_their_places():
+    odd = [None, [], [0.0, 0.0], [float("inf"), 1.0], [1.0, None]]
+    units = vector_join.unit_vectors(pa.array([[3.0, 4.0], *odd, [0.0, -2.0, 0.0], [6e300, 8e300]], pa.list_(pa.float64()))).to_pylist()
+    assert units[1:6] == [None] * 5
+    assert [np.frombuffer(u).round(12).tolist() for u in units if u] == [[0.6, 0.8], [0.0, -1.0, 0.0], [0.6, 0.8]]
+    assert vector_join.unit_vectors(pa.array(odd, pa.list_(pa.float64()))).null_count == 5
